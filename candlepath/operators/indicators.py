@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlepath.functions.arith import div, relative_change
@@ -201,3 +201,14 @@ def ensure_label(df: DataFrame, series: Series, label: str = "target", col: str
         label: F.when(none_labelled, next_is_higher(F.col(col), series)).otherwise(F.col(label)),
         "recomputed": none_labelled,
     })
+
+
+def last_rows(df: DataFrame, series: Series = DAILY) -> DataFrame:
+    """The last row of every series.
+
+    A top-1 per key: Spark plans it as a partial group limit before the
+    exchange, so only one row per key and partition is shuffled.
+    """
+    order = [F.col(c).desc() for c in series.order]
+    w = Window.partitionBy(*series.keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")

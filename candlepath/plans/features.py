@@ -113,5 +113,9 @@ def scoring_features(bars: DataFrame, series: Series = DAILY, with_inputs: bool
         return out
     out = ind.rsi(out, series=series)
     out = ind.indicator_change(out, ("rsi",), series=series)
-    change = [Step("change", "macd_change", "macd"), Step("change", "macd_signal_change", "macd_signal")]
-    return macd(out, series=series, extra=change)
+    return macd(out, series=series, extra=macd_change_steps())
+
+
+def macd_change_steps() -> list[Step]:
+    """One-row relative changes of the MACD line and signal, in the EMA pass."""
+    return [Step("change", "macd_change", "macd"), Step("change", "macd_signal_change", "macd_signal")]

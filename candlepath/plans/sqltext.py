@@ -94,3 +94,77 @@ WITH RECURSIVE s AS (
 )
 SELECT k AS {keys}, o AS {order}, {", ".join(spans)} FROM r
 """
+
+
+def ema_relation(source: str, value: str, spans: dict[str, int]) -> str:
+    """:func:`ema_recursive` as the body of a CTE (one relation)."""
+    return ema_recursive(source, value, spans).strip()
+
+
+def _lags(cols, ks=(1, 2, 3)) -> str:
+    parts = []
+    for c in cols:
+        for k in ks:
+            parts.append(f"{lag(c, k)} AS {c}_lag{k}")
+            parts.append(f"{c} - {lag(c, k)} AS {c}_diff{k}")
+    return ", ".join(parts)
+
+
+LAGGED = ("ma5", "ma10", "ma20", "rsi", "macd", "macd_signal", "bb_upper", "bb_lower")
+
+
+def volatility_frame(r: str, n: int) -> str:
+    """Sample std of ``r`` over n rows, NULL unless all n values are finite."""
+    finite = f"CASE WHEN abs({r}) < 'inf'::DOUBLE THEN {r} END"
+    return (f"(CASE WHEN count({finite}) {frame(n)} = {n} "
+            f"THEN stddev_samp({r}) {frame(n)} END)")
+
+
+# Every per-bar indicator of current bars, as CTEs ending in relation ``ind``.
+INDICATOR_CTES = f"""
+cur AS ({CURRENT_BARS}),
+gl AS (
+  SELECT instrument_id, bar_date, open, high, low, close, adj_close, volume::DOUBLE AS volume,
+    {gains()}
+  FROM cur
+),
+em AS ({ema_relation("cur", "close", {"ema9": 9, "ema12": 12, "ema26": 26})}),
+mc AS (SELECT instrument_id, bar_date, ema9, ema12, ema26, ema12 - ema26 AS macd FROM em),
+sg AS ({ema_relation("mc", "macd", {"macd_signal": 9})}),
+w1 AS (
+  SELECT gl.*, mc.ema9, mc.ema12, mc.ema26, mc.macd, sg.macd_signal,
+    {full("avg", "close", 5)} AS ma5,
+    {full("avg", "close", 10)} AS ma10,
+    {full("avg", "close", 20)} AS ma20,
+    {full("avg", "close", 50)} AS ma50,
+    {full("avg", "close", 20)} AS bb_mid,
+    {full("stddev_samp", "close", 20)} AS bb_std,
+    {rsi()} AS rsi,
+    {", ".join(f"{change('close', lag('close', n))} AS price_change_{n}" for n in (1, 3, 5, 10))},
+    {", ".join(f"{change('volume', lag('volume', n))} AS volume_change_{n}" for n in (1, 3, 5, 10))},
+    {", ".join(f"close - {lag('close', n)} AS momentum_{n}" for n in (1, 5, 10, 20))},
+    {", ".join(f"{div(full('stddev_samp', 'close', n), full('avg', 'close', n))} AS volatility_{n}" for n in (5, 10, 20))},
+    CASE WHEN lead(close, 1) OVER ({PARTITION}) > close THEN 1 ELSE 0 END AS target
+  FROM gl JOIN mc USING (instrument_id, bar_date) JOIN sg USING (instrument_id, bar_date)
+),
+w2 AS (
+  SELECT *, bb_mid + 2 * bb_std AS bb_upper, bb_mid - 2 * bb_std AS bb_lower,
+    {volatility_frame("price_change_1", 20)} AS tr_volatility
+  FROM w1
+),
+ind AS (
+  SELECT *, {_lags(LAGGED)},
+    {", ".join(f"{change(f'ma{n}', lag(f'ma{n}', 1))} AS ma{n}_slope" for n in (5, 10, 20, 50))},
+    {div("bb_upper - bb_lower", "bb_mid")} AS bb_width,
+    {", ".join(f"{change(x, lag(x, 1))} AS {x}_change" for x in ("rsi", "macd", "macd_signal"))},
+    CASE WHEN ma5 > ma20 THEN 1 ELSE 0 END AS trend_short,
+    CASE WHEN ma20 > ma50 THEN 1 ELSE 0 END AS trend_medium,
+    {", ".join(f"{div(f'close - ma{n}', f'ma{n}')} AS ma{n}_distance" for n in (5, 10, 20, 50))}
+  FROM w2
+)
+"""
+
+
+def over_indicators(select: str) -> str:
+    """A statement selecting from the per-bar indicator relation ``ind``."""
+    return f"WITH {INDICATOR_CTES.strip()}\n{select.strip()}\n"

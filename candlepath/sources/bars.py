@@ -7,6 +7,8 @@ be fetched many times: exact repeats and restatements with a later
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,31 +19,41 @@ BAR_COLUMNS = (
     "instrument_id", "symbol", "bar_date", "open", "high", "low", "close",
     "adj_close", "volume", "fetched_at",
 )
+PAYLOAD_COLUMNS = tuple(c for c in BAR_COLUMNS if c not in ("instrument_id", "bar_date"))
 
 
-def current_daily_bars(daily_bars: DataFrame) -> DataFrame:
+def current_daily_bars(daily_bars: DataFrame, columns: Sequence[str] = PAYLOAD_COLUMNS,
+                       with_fetch_count: bool = True, by_series: bool = True) -> DataFrame:
     """Latest fetch per (instrument_id, bar_date), NaN prices read as NULL.
 
     Rows that tie on ``fetched_at`` are identical, so any of them may win.
-    ``n_fetches`` counts the distinct fetch times of the day.  The aggregate
-    is keyed by instrument and day, so a heavily re-fetched instrument is
-    spread over many groups and partially aggregated before the shuffle.
+    ``n_fetches`` counts the distinct fetch times of the day.  ``columns``
+    chooses the payload to carry, so a job that needs only closes scans
+    only closes.
+
+    With ``by_series`` the fetches are hash-partitioned by instrument before
+    the aggregate.  That partitioning also satisfies the per-series windows
+    that follow, so picking the current bar and computing indicators share
+    one shuffle.  A series holds one row per day and fetch, which is
+    bounded by the calendar span, not by the data volume.
     """
-    payload = [c for c in BAR_COLUMNS if c not in ("instrument_id", "bar_date")]
-    latest = daily_bars.groupBy("instrument_id", "bar_date").agg(
-        F.max_by(F.struct(*payload), F.col("fetched_at")).alias("_bar"),
-        F.count_distinct("fetched_at").alias("n_fetches"),
-    )
-    out = latest.select(
-        "instrument_id",
-        F.col("_bar.symbol").alias("symbol"),
-        "bar_date",
-        *[nan_to_null(F.col(f"_bar.{c}")).alias(c) for c in PRICE_COLUMNS],
-        F.col("_bar.volume").alias("volume"),
-        F.col("_bar.fetched_at").alias("fetched_at"),
-        "n_fetches",
-    )
-    return out
+    payload = [c for c in columns if c not in ("instrument_id", "bar_date", "fetched_at")]
+    src = daily_bars
+    if by_series:
+        src = src.repartition("instrument_id")
+    aggs = [F.max_by(F.struct(*payload, "fetched_at"), F.col("fetched_at")).alias("_bar")]
+    if with_fetch_count:
+        aggs.append(F.count_distinct("fetched_at").alias("n_fetches"))
+    latest = src.groupBy("instrument_id", "bar_date").agg(*aggs)
+    out_cols = []
+    for c in payload:
+        v = F.col(f"_bar.{c}")
+        out_cols.append((nan_to_null(v) if c in PRICE_COLUMNS else v).alias(c))
+    if "fetched_at" in columns:
+        out_cols.append(F.col("_bar.fetched_at").alias("fetched_at"))
+    if with_fetch_count:
+        out_cols.append(F.col("n_fetches"))
+    return latest.select("instrument_id", "bar_date", *out_cols)
 
 
 def with_double_volume(bars: DataFrame) -> DataFrame:
