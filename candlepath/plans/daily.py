@@ -45,7 +45,9 @@ def _closes(spark: SparkSession, root: str) -> DataFrame:
 
 def current_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """The latest fetch of every instrument-day, NaN prices as NULL."""
-    return current_bars(spark, root, with_fetch_count=True)
+    out = current_bars(spark, root, with_fetch_count=True)
+    return out.select("instrument_id", "symbol", "bar_date", "open", "high", "low", "close",
+                      "adj_close", "volume", "fetched_at", "n_fetches")
 
 
 def latest_bar(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +243,8 @@ QUALIFY row_number() OVER (PARTITION BY instrument_id ORDER BY bar_date DESC) =
 """)
 BASE_FEATURES_SQL = over_indicators(f"""
 SELECT instrument_id, bar_date, feature, value FROM (
-  SELECT instrument_id, bar_date, {", ".join(feat.BASE_FEATURES)} FROM ind
+  SELECT instrument_id, bar_date, {", ".join(
+      "volume_change_1 AS volume_change" if c == "volume_change" else c for c in feat.BASE_FEATURES)} FROM ind
 ) UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(feat.BASE_FEATURES)}))
 """)
 TRAINING_FEATURES_SQL = _select([
