@@ -8,14 +8,15 @@ from __future__ import annotations
 
 PARTITION = "PARTITION BY instrument_id ORDER BY bar_date"
 
-# Latest fetch of every (instrument_id, bar_date), NaN prices as NULL.
+# Latest fetch of every (instrument_id, bar_date), NaN prices as NULL.  NaN is
+# recognised by its text form, which stays right when a filter reaches the scan.
 CURRENT_BARS = """
 SELECT d.instrument_id, d.symbol, d.bar_date,
-  CASE WHEN isnan(d.open) THEN NULL ELSE d.open END AS open,
-  CASE WHEN isnan(d.high) THEN NULL ELSE d.high END AS high,
-  CASE WHEN isnan(d.low) THEN NULL ELSE d.low END AS low,
-  CASE WHEN isnan(d.close) THEN NULL ELSE d.close END AS close,
-  CASE WHEN isnan(d.adj_close) THEN NULL ELSE d.adj_close END AS adj_close,
+  CASE WHEN d.open::VARCHAR ILIKE '%nan' THEN NULL ELSE d.open END AS open,
+  CASE WHEN d.high::VARCHAR ILIKE '%nan' THEN NULL ELSE d.high END AS high,
+  CASE WHEN d.low::VARCHAR ILIKE '%nan' THEN NULL ELSE d.low END AS low,
+  CASE WHEN d.close::VARCHAR ILIKE '%nan' THEN NULL ELSE d.close END AS close,
+  CASE WHEN d.adj_close::VARCHAR ILIKE '%nan' THEN NULL ELSE d.adj_close END AS adj_close,
   d.volume, d.fetched_at, c.n_fetches
 FROM (
   SELECT *, row_number() OVER (PARTITION BY instrument_id, bar_date ORDER BY fetched_at DESC) AS rn
