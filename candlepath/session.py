@@ -24,10 +24,23 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # The warehouse is the cluster's shared table store when no
+        # checkpoint folder is named.
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_candlepath")
     return path
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), "candlepath", purpose, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh run folder and read it back.
+
+    This cuts the lineage: later stages read the written files, so a lost
+    executor costs a re-read, not a recomputation of every earlier stage.
+    """
+    path = run_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
