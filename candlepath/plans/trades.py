@@ -141,3 +141,19 @@ SELECT t.trade_id, t.instrument_id, i.symbol, t.venue, t.ts, t.received_at, t.pr
 FROM t JOIN instruments i USING (instrument_id)
 WHERE {_VALID.replace("instrument_id IS NOT NULL", "t.instrument_id IS NOT NULL")}
 """
+
+
+def stream_trade_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bars kept by a streaming job over the feed, as they stand once it has all arrived."""
+    from candlepath.streaming import trade_bars as tb
+
+    base = run_dir(spark, "trade_bar_stream")
+    source = os.path.join(root, "trades.parquet")
+    sink, checkpoint = os.path.join(base, "bars"), os.path.join(base, "checkpoint")
+    tb.run_hourly_bars(spark, source, sink, checkpoint)
+    return tb.final_bars(spark, _trades(spark, root), sink)
+
+
+STREAM_TRADE_BARS_SQL = RESAMPLE_TRADES_HOURLY_SQL.replace(
+    "FROM t WHERE", "FROM t WHERE received_at <= ts + INTERVAL 1 HOUR AND").replace(
+    "any_value(conditions) AS conditions", "any_value(conditions) AS conditions, any_value(received_at) AS received_at")
