@@ -156,3 +156,18 @@ SELECT q.request_id, cur.instrument_id, cur.symbol, cur.bar_date, cur.open, cur.
   cur.adj_close, cur.volume
 FROM q JOIN instruments i ON i.symbol = q.sym JOIN cur ON cur.instrument_id = i.instrument_id AND cur.bar_date >= q.start
 """
+
+
+def ingest_bar_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Load the provider fetches into the keyed bar table, batch by batch, and return it."""
+    from candlepath.sources import bar_store
+
+    table = run_dir(spark, "bar_store")
+    bar_store.ingest(spark, read_table(spark, root, "daily_bars"), table)
+    return bar_store.current(spark, table)
+
+
+INGEST_BAR_FETCHES_SQL = f"""
+SELECT instrument_id, symbol, bar_date, open, high, low, close, adj_close, volume, fetched_at
+FROM ({CURRENT_BARS})
+"""
