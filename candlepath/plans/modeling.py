@@ -25,10 +25,12 @@ from candlepath.operators import metrics as mt
 from candlepath.operators import model as md
 from candlepath.operators import scaling as sc
 from candlepath.operators import splits as sp
-from candlepath.plans import dataset
+from candlepath.operators.series import DAILY, Series
+from candlepath.plans import dataset, landing
 from candlepath.plans import features as feat
 from candlepath.plans.daily import KEY, current_bars
-from candlepath.session import run_dir, shared_dir
+from candlepath.session import materialize, run_dir, shared_dir
+from candlepath.sources.bars import with_double_volume
 
 # A one-point corner of the full grid: the fewest, shallowest trees.  The
 # full 972-point grid is ``model.FULL_GRID``; pass it to ``train`` to search it.
@@ -194,3 +196,50 @@ def cross_validate_direction_model(spark: SparkSession, root: str) -> DataFrame:
     scaled, _ = dataset.scaled(dataset.prepared_unscaled(spark, root), spark)
     rows = sp.stratified_folds(_with_has_next(spark, root, scaled).where(F.col("has_next")))
     return md.cross_validate(rows, feat.MODEL_FEATURES, point)
+
+
+# --- forecasts from landed indicator files ----------------------------------
+
+def scoring_bundle_path(spark: SparkSession, root: str) -> str:
+    return bundle_path(spark, root) + "-scoring"
+
+
+def train_scoring_bundle(spark: SparkSession, root: str, point: dict | None = None) -> md.Bundle:
+    """A bundle on the 44 scoring inputs, trained on current bars with the scaler on 'train' rows."""
+    bars = with_double_volume(current_bars(spark, root, ("open", "high", "low", "close", "volume")))
+    rows = feat.scoring_features(bars)
+    rows = ind.direction_label(rows).withColumn("has_next", ind.lead(F.col("bar_date"), 1, DAILY).isNotNull())
+    rows = sc.complete_finite(rows, feat.SCORING_MATRIX)
+    rows = materialize(sp.chronological_split(rows), spark, "scoring_rows")
+    train_rows = rows.where((F.col("split") == "train") & F.col("has_next"))
+    stats_path = os.path.join(run_dir(spark, "scaler"), "statistics")
+    sc.fit_scaler(train_rows, feat.SCORING_MATRIX).write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
+    scaled = sc.standardize(train_rows, sc.scaler_values(stats))
+    model = md.fit_classifier(scaled, feat.SCORING_MATRIX, point or md.grid_points(QUICK_GRID)[0])
+    bundle = md.Bundle(model, stats, feat.SCORING_MATRIX)
+    md.save_bundle(bundle, scoring_bundle_path(spark, root))
+    return md.load_bundle(spark, scoring_bundle_path(spark, root))
+
+
+def forecast_from_indicator_files(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each landed indicator file from its last row, with the scoring-set bundle.
+
+    The scoring indicators run over each file's rows in line order, with the
+    file's own RSI and MACD values; a last row with any missing or infinite
+    input (a file shorter than the longest window, for one) gets no forecast.
+    """
+    try:
+        bundle = md.load_bundle(spark, scoring_bundle_path(spark, root))
+    except FileNotFoundError:
+        bundle = train_scoring_bundle(spark, root)
+    series = Series(keys=("file_id",), order=("line_no",))
+    rows = landing.read_indicator_files(spark, root)
+    feats = feat.scoring_features(rows, series=series, with_inputs=True)
+    last = ind.last_rows(feats, series)
+    complete = F.lit(True)
+    for f in feat.SCORING_MATRIX:
+        complete = complete & F.col(f).isNotNull() & (F.abs(F.col(f).cast("double")) < F.lit(float("inf")))
+    last = last.withColumn("complete", complete)
+    out = forecast(bundle, last, ["file_id", "bar_ts", "complete"])
+    return out.select("file_id", "bar_ts", "complete", "verdict", "p_up", "p_down", "up_pct", "down_pct")
