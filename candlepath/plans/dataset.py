@@ -57,6 +57,26 @@ def build_feature_dataset(spark: SparkSession, root: str) -> DataFrame:
     return _long(stored, ids, feat.BASE_FEATURES)
 
 
+def refresh_features_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the feature dataset current as the bar fetches arrive, one fetch month at a time.
+
+    The fetches are applied in ``fetched_at`` order; each month's batch
+    rewrites only the buckets whose series it changes, and the stored
+    dataset after the last batch equals a full rebuild.
+    """
+    from candlepath.sources import feature_store
+    from candlepath.session import read_table
+
+    table = run_dir(spark, "feature_store")
+    feature_store.refresh(spark, read_table(spark, root, "daily_bars"), table, batch_key="month")
+    stored = feature_store.current_features(spark, table)
+    if stored is None:
+        # No fetch was ever committed: the table is empty, and so is a full build over it.
+        stored = feature_dataset(current_bars(spark, root, ("symbol", *PRICES, "volume")))
+    ids = [*KEY, *PRICES, "volume", "target"]
+    return _long(stored.select(*DATASET_COLUMNS), ids, feat.BASE_FEATURES)
+
+
 def validate_feature_input(spark: SparkSession, root: str) -> DataFrame:
     """Non-empty and required-column checks of the stored feature dataset."""
     return sc.validation_checks(stored_feature_dataset(spark, root), REQUIRED)
@@ -224,3 +244,5 @@ STRATIFIED_FOLDS_SQL = over_indicators(_TRAINING_CTES + f"""
 SELECT instrument_id, bar_date, target, ({_fold_sql()})::INTEGER AS fold FROM f2
 """)
 
+# After the whole table has been applied the refreshed dataset is the full build.
+REFRESH_FEATURES_INCREMENTAL_SQL = BUILD_FEATURE_DATASET_SQL
