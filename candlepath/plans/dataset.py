@@ -58,7 +58,7 @@ def build_feature_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_features_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the feature dataset current as the bar fetches arrive, one fetch month at a time.
+    """Keep the feature dataset current as the bar fetches arrive, one fetch year at a time.
 
     The fetches are applied in ``fetched_at`` order; each month's batch
     rewrites only the buckets whose series it changes, and the stored
@@ -68,7 +68,7 @@ def refresh_features_incremental(spark: SparkSession, root: str) -> DataFrame:
     from candlepath.session import read_table
 
     table = run_dir(spark, "feature_store")
-    feature_store.refresh(spark, read_table(spark, root, "daily_bars"), table, batch_key="month")
+    feature_store.refresh(spark, read_table(spark, root, "daily_bars"), table, batch_key="year")
     stored = feature_store.current_features(spark, table)
     if stored is None:
         # No fetch was ever committed: the table is empty, and so is a full build over it.

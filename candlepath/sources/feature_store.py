@@ -74,10 +74,10 @@ def _read(spark: SparkSession, paths: list[str], schema=None) -> DataFrame | Non
     return reader.parquet(*paths)
 
 
-def _written_buckets(spark: SparkSession, path: str) -> dict[str, str]:
+def _written_buckets(spark: SparkSession, path: str, schema) -> dict[str, str]:
     """Bucket folders that hold files after a bucket-partitioned write (a listing, no scan)."""
     try:
-        files = spark.read.parquet(path).inputFiles()
+        files = spark.read.schema(schema).parquet(path).inputFiles()
     except Exception:
         return {}
     found = {}
@@ -123,7 +123,9 @@ def apply_batch(spark: SparkSession, table: str, batch_id: str, batch: DataFrame
         (merged.withColumn("bucket", bucket_of("instrument_id", n))
          .repartition("bucket", "instrument_id")
          .write.partitionBy("bucket").mode("errorifexists").parquet(bars_path))
-        new_bars = spark.read.schema(BAR_SCHEMA).parquet(*_written_buckets(spark, bars_path).values())
+        # Every touched bucket holds at least its incoming rows, so each has a folder.
+        bar_dirs = {b: os.path.join(bars_path, f"bucket={b}") for b in touched}
+        new_bars = spark.read.schema(BAR_SCHEMA).parquet(*bar_dirs.values())
 
         changed = new_bars.select(*_FEATURE_INPUTS)
         if old_bars is not None:
@@ -142,13 +144,13 @@ def apply_batch(spark: SparkSession, table: str, batch_id: str, batch: DataFrame
             (out.withColumn("bucket", bucket_of("instrument_id", n))
              .repartition("bucket", "instrument_id")
              .write.partitionBy("bucket").mode("errorifexists").parquet(features_path))
-            written = _written_buckets(spark, features_path)
+            written = _written_buckets(spark, features_path, out.schema)
             for b in rewrite:
                 if b in written:
                     m["features"][b] = written[b]
                 else:
                     m["features"].pop(b, None)
-        m["bars"].update(_written_buckets(spark, bars_path))
+        m["bars"].update(bar_dirs)
 
     record = json.dumps({"seq": seq, "batch": batch_id, "buckets": n, "bars": m["bars"], "features": m["features"]})
     spark.createDataFrame([(record,)], "value STRING").coalesce(1).write.mode("errorifexists").text(

@@ -50,13 +50,17 @@ def test_batch_sizes_stops_and_resumes_give_the_same_dataset(spark, data_dir):
     fs.refresh(spark, fetches, by_year, batch_key="year", buckets=4)
     assert _rows(fs.current_features(spark, by_year)) == expected
 
+    whole = tempfile.mkdtemp(prefix="run-")
+    fs.apply_batch(spark, whole, "all", fetches, buckets=4)
+    assert _rows(fs.current_features(spark, whole)) == expected
+
     stopped = tempfile.mkdtemp(prefix="run-")
-    first = fs.refresh(spark, fetches, stopped, batch_key="month", buckets=4, stop_after=3)
-    assert len(first) == 3
-    rest = fs.refresh(spark, fetches, stopped, batch_key="month", buckets=4)
-    assert not set(first) & set(rest)
+    first = fs.refresh(spark, fetches, stopped, batch_key="year", buckets=4, stop_after=2)
+    assert len(first) == 2
+    rest = fs.refresh(spark, fetches, stopped, batch_key="year", buckets=4)
+    assert rest and not set(first) & set(rest)
     assert _rows(fs.current_features(spark, stopped)) == expected
-    assert fs.refresh(spark, fetches, stopped, batch_key="month") == []
+    assert fs.refresh(spark, fetches, stopped, batch_key="year") == []
 
 
 def _bars(spark, rows):
