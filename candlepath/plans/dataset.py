@@ -17,18 +17,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlepath.operators import indicators as ind
 from candlepath.operators import scaling as sc
 from candlepath.operators import splits as sp
 from candlepath.plans import features as feat
 from candlepath.plans.daily import KEY, current_bars
 from candlepath.plans.sqltext import change, full, gains, lag, over_indicators, rsi, volatility_frame
-from candlepath.session import materialize, run_dir
+from candlepath.operators.series import DAILY, Series
+from candlepath.session import materialize, read_table, run_dir
 from candlepath.sources.bars import with_double_volume
+from candlepath.sources import landing as ld
 from candlepath.sources.files import write_features
 
 PRICES = ("open", "high", "low", "close", "adj_close")
 DATASET_COLUMNS = (*KEY, *PRICES, "volume", "target", *feat.BASE_FEATURES)
 REQUIRED = ("close", "target", *feat.BASE_FEATURES)
+# A landed feature sheet is a series of its own, in line order.
+SHEET_LINES = Series(keys=("file_id",), order=("line_no",))
 
 
 def feature_dataset(bars: DataFrame) -> DataFrame:
@@ -60,12 +65,11 @@ def build_feature_dataset(spark: SparkSession, root: str) -> DataFrame:
 def refresh_features_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Keep the feature dataset current as the bar fetches arrive, one fetch year at a time.
 
-    The fetches are applied in ``fetched_at`` order; each month's batch
+    The fetches are applied in ``fetched_at`` order; each batch
     rewrites only the buckets whose series it changes, and the stored
     dataset after the last batch equals a full rebuild.
     """
     from candlepath.sources import feature_store
-    from candlepath.session import read_table
 
     table = run_dir(spark, "feature_store")
     feature_store.refresh(spark, read_table(spark, root, "daily_bars"), table, batch_key="year")
@@ -88,9 +92,9 @@ def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*KEY, "row_no", "split")
 
 
-def training_rows(dataset: DataFrame) -> DataFrame:
+def training_rows(dataset: DataFrame, series: Series = DAILY) -> DataFrame:
     """The dataset with the ten training indicators; complete, finite rows only."""
-    out = feat.training_features(dataset)
+    out = feat.training_features(dataset, series=series)
     return sc.complete_finite(out, feat.MODEL_FEATURES)
 
 
@@ -132,6 +136,28 @@ def prepare_training_set(spark: SparkSession, root: str) -> DataFrame:
     return _long(out.select(*ids, *feat.MODEL_FEATURES), ids, feat.MODEL_FEATURES)
 
 
+def prepare_training_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The training preparation run on landed feature sheets instead of the stored dataset.
+
+    Each sheet is one series in line order.  Its cells are parsed from text
+    (currency marks, thousands separators, non-numeric cells as missing),
+    its labels are recomputed from closes only when the sheet has none, the
+    ten training indicators are added over the sheet's rows, rows with a
+    missing label or a missing or infinite feature are dropped, all 69
+    features are scaled with statistics pooled over every sheet, and the
+    last fifth of each sheet is held out.
+    """
+    lines = materialize(ld.classify_lines(read_table(spark, root, "csv_exports")), spark, "landing_lines")
+    sheets = ld.feature_lines(lines, feat.BASE_FEATURES)
+    labelled = ind.ensure_label(sheets, SHEET_LINES)
+    labelled = labelled.withColumn("target", F.col("target").cast("int")).where(F.col("target").isNotNull())
+    prepared = materialize(training_rows(labelled, SHEET_LINES), spark, "prepared_sheet_rows")
+    out, _ = scaled(prepared, spark)
+    out = sp.chronological_split(out, series=SHEET_LINES)
+    ids = ["file_id", "line_no", "symbol", "bar_date", "split", "recomputed", "close", "target"]
+    return _long(out.select(*ids, *feat.MODEL_FEATURES), ids, feat.MODEL_FEATURES)
+
+
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
     """Five stratified, unshuffled folds of every instrument's training rows."""
     prepared = sp.chronological_split(prepared_unscaled(spark, root))

@@ -76,3 +76,33 @@ def test_validation_fails_on_missing_column_and_empty_input(spark):
         sc.require_valid(df, ["close", "target"])
     with pytest.raises(ValueError, match="non_empty"):
         sc.require_valid(df.limit(0), ["close"])
+
+
+@pytest.mark.parametrize("root_name", ["sf0.001", "sf0.01", "odd"])
+def test_training_from_sheets_is_scaled_split_and_labelled(spark, data_dir, root_name):
+    from pyspark.sql import functions as F
+
+    from candlepath.plans import features as feat
+    from candlepath.plans import landing
+
+    root = f"{data_dir}/{root_name}"
+    out = dataset.prepare_training_from_files(spark, root).cache()
+    assert out.count() > 0
+    lines = out.groupBy("file_id", "line_no").agg(F.count("*").alias("n"), F.max("split").alias("split"))
+    assert {r.n for r in lines.collect()} <= {len(feat.MODEL_FEATURES)}
+    assert out.where(F.col("target").isNull() | F.isnan("value") | F.col("value").isNull()).count() == 0
+
+    stats = out.groupBy("feature").agg(F.avg("value").alias("m"), F.stddev_pop("value").alias("s")).collect()
+    for r in stats:
+        assert abs(r.m) < 1e-6
+        assert abs(r.s - 1.0) < 1e-6 or r.s < 1e-6
+
+    per_file = lines.groupBy("file_id").agg(
+        F.count("*").alias("n"), F.sum((F.col("split") == "test").cast("int")).alias("test")).collect()
+    for r in per_file:
+        assert r.test == -(-r.n // 5)
+
+    labels = landing.ensure_label(spark, root).select("file_id", "line_no", F.col("target").alias("want"))
+    got = out.select("file_id", "line_no", "target").distinct().join(labels, ["file_id", "line_no"], "left")
+    assert got.where(~F.col("target").eqNullSafe(F.col("want"))).count() == 0
+    out.unpersist()
