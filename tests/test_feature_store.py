@@ -117,3 +117,34 @@ def test_refetch_with_same_values_rewrites_no_features(spark):
     after = fs._manifest(fs._commits(spark, table))
     assert after["features"] == before["features"]
     assert after["bars"] != before["bars"]
+
+
+def test_stream_of_fetch_files_restarts_from_its_checkpoint(spark, data_dir):
+    fetches = spark.read.parquet(f"{data_dir}/sf0.001/daily_bars.parquet").select(*bs.BAR_SCHEMA.fieldNames())
+    landing = tempfile.mkdtemp(prefix="run-")
+    years = sorted(r[0] for r in fetches.select(F.year("fetched_at")).distinct().collect())
+    table = tempfile.mkdtemp(prefix="run-")
+    checkpoint = tempfile.mkdtemp(prefix="run-")
+
+    def land(ys):
+        # One file per fetch year, landed oldest first so the stream reads them in fetch order.
+        for y in ys:
+            fetches.where(F.year("fetched_at") == y).coalesce(1).write.parquet(f"{landing}/{y}")
+
+    def run():
+        src = (spark.readStream.schema(bs.BAR_SCHEMA).option("maxFilesPerTrigger", 1)
+               .option("recursiveFileLookup", True).parquet(landing))
+        fs.refresh_stream(src, table, checkpoint, buckets=4).trigger(availableNow=True).start().awaitTermination()
+
+    land(years[:2])
+    run()
+    assert len(fs.committed_batches(spark, table)) == 2
+    seen = fetches.where(F.year("fetched_at") <= years[1])
+    assert _rows(fs.current_features(spark, table)) == _rows(_full(spark, seen))
+
+    land(years[2:])
+    run()
+    assert len(fs.committed_batches(spark, table)) == len(years)
+    assert _rows(fs.current_features(spark, table)) == _rows(_full(spark, fetches))
+    run()
+    assert len(fs.committed_batches(spark, table)) == len(years)
