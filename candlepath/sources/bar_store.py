@@ -106,7 +106,8 @@ def ingest(spark: SparkSession, fetches: DataFrame, table: str, batch_key: str =
     key = F.date_format("fetched_at", BATCH_FORMATS[batch_key])
     keyed = fetches.withColumn("__batch", key)
     # One row per batch: bounded by the calendar, not by the data.
-    batches = sorted(r[0] for r in keyed.select("__batch").distinct().collect())
+    # Fetches without a fetch time form a batch of their own, applied first.
+    batches = sorted((r[0] for r in keyed.select("__batch").distinct().collect()), key=lambda b: (b is not None, b or ""))
     done = committed_batches(spark, table)
     applied = []
     for b in batches:
@@ -114,6 +115,6 @@ def ingest(spark: SparkSession, fetches: DataFrame, table: str, batch_key: str =
             continue
         if stop_after is not None and len(applied) >= stop_after:
             break
-        if apply_batch(spark, table, b, keyed.where(F.col("__batch") == b).drop("__batch")):
+        if apply_batch(spark, table, b, keyed.where(F.col("__batch").eqNullSafe(F.lit(b))).drop("__batch")):
             applied.append(b)
     return applied

@@ -148,3 +148,16 @@ def test_stream_of_fetch_files_restarts_from_its_checkpoint(spark, data_dir):
     assert _rows(fs.current_features(spark, table)) == _rows(_full(spark, fetches))
     run()
     assert len(fs.committed_batches(spark, table)) == len(years)
+
+
+def test_fetch_without_a_fetch_time_is_a_batch_of_its_own(spark):
+    t0 = dt.datetime(2024, 6, 1)
+    rows = _series(4, 70, 30.0, t0)
+    # A made-up restatement of day 10 whose fetch time is missing.
+    untimed = [rows[9][:3] + (1.0, 2.0, 0.5, 1.5, 1.5, 7, None)]
+    fetches = _bars(spark, rows + untimed)
+    table = tempfile.mkdtemp(prefix="run-")
+    applied = fs.refresh(spark, fetches, table, batch_key="year", buckets=4)
+    assert applied == [None, "2024"]
+    assert _rows(fs.current_features(spark, table)) == _rows(_full(spark, fetches))
+    assert fs.refresh(spark, fetches, table, batch_key="year", buckets=4) == []
