@@ -106,3 +106,49 @@ def test_training_from_sheets_is_scaled_split_and_labelled(spark, data_dir, root
     got = out.select("file_id", "line_no", "target").distinct().join(labels, ["file_id", "line_no"], "left")
     assert got.where(~F.col("target").eqNullSafe(F.col("want"))).count() == 0
     out.unpersist()
+
+
+def test_training_from_sheets_recomputes_labels_of_an_unlabelled_sheet(spark, data_dir):
+    import csv
+    import io
+    import os
+    import tempfile
+
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from candlepath.plans import landing
+
+    exports = pd.read_parquet(f"{data_dir}/sf0.001/csv_exports.parquet")
+    sheets = sorted(exports.loc[exports.file_name.str.contains("/feat/"), "file_id"].unique())
+    unlabelled = sheets[0]
+    lines = exports[exports.file_id == unlabelled].sort_values("line_no")
+    header = next(csv.reader([lines.line.iloc[0]]))
+    at = [h.strip().lower() for h in header].index("target")
+
+    def blank(text: str) -> str:
+        cells = next(csv.reader([text]))
+        if len(cells) > at:
+            cells[at] = ""
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(cells)
+        return buf.getvalue()
+
+    # Test input: the same landed files with every label of one sheet removed.
+    edited = exports.copy()
+    rows = (edited.file_id == unlabelled) & (edited.line_no != lines.line_no.iloc[0])
+    edited.loc[rows, "line"] = edited.loc[rows, "line"].map(blank)
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(edited).write.parquet(os.path.join(root, "csv_exports.parquet"))
+
+    out = dataset.prepare_training_from_files(spark, root)
+    per_file = {r.file_id: r.recomputed for r in out.select("file_id", "recomputed").distinct().collect()}
+    assert per_file[unlabelled] is True
+    assert all(v is False for k, v in per_file.items() if k != unlabelled)
+
+    labels = landing.ensure_label(spark, root).where(F.col("file_id") == unlabelled)
+    assert labels.where(F.col("recomputed")).count() == labels.count() > 0
+    want = labels.select("file_id", "line_no", F.col("target").alias("want"))
+    got = out.where(F.col("file_id") == unlabelled).select("file_id", "line_no", "target").distinct()
+    assert got.count() > 0
+    assert got.join(want, ["file_id", "line_no"]).where(F.col("target") != F.col("want")).count() == 0
