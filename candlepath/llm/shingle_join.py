@@ -344,3 +344,16 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group every document with those sharing nine tenths of their three-word shingles."""
     linked = link_documents(read_table(spark, root, "documents"), spark, size=3, percent=90)
     return linked.select("row.doc_id", "n_shingles", "component_id")
+
+
+def keep_one_copy(docs: DataFrame, spark: SparkSession, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id.
+
+    Returns ``row`` (a struct of the other columns) and ``text``.  Of repeated rows
+    one stays; texts without words all stay, but for repeated rows.
+    """
+    linked = link_documents(docs, spark, id_col, text_col, size, percent)
+    chosen = linked.where(F.col(f"row.`{id_col}`").eqNullSafe(F.col("component_id"))).groupBy("k1", "k2").agg(F.count("*").alias("n"))
+    kept = keyed_rows(docs, id_col, text_col).join(broadcast_if_small(materialize(chosen, spark, "kept-copies")), ["k1", "k2"])
+    repeated = kept.where("n > 1").dropDuplicates(["k1", "k2"])
+    return kept.where("n = 1").union(repeated).select("row", "text")
