@@ -32,7 +32,7 @@ SHARED = 512
 REACH = (-2, -1, 1, 2)
 HIDDEN = 24
 #: Share of words masked in training, documents trained on before each averaging, step size, words per step.
-MASKED, ROUNDS, STEP, BATCH = 0.15, 3, 0.1, 4096
+MASKED, ROUNDS, STEP, BATCH = 0.15, 3, 0.1, 1024
 #: Parameters travel in blocks of this size.
 BLOCK = 4096
 
