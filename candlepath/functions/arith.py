@@ -28,8 +28,8 @@ def finite_or_null(c: Column) -> Column:
 
 
 def div(a: Column, b: Column) -> Column:
-    """a / b, with x/0 = +-inf by the sign of x and 0/0 = NULL."""
-    return F.when(b != 0, a / b).when(a != 0, F.signum(a) * F.lit(INF))
+    """a / b, with x/0 = +-inf by the sign of x; NULL for 0/0 and where either is NULL."""
+    return F.when(b != 0, a / b).when((b == 0) & (a != 0), F.signum(a) * F.lit(INF))
 
 
 def relative_change(current: Column, base: Column) -> Column:

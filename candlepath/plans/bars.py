@@ -25,13 +25,11 @@ REQUEST_COLUMNS = ("request_id", "instrument_id", "symbol", "bar_date", "open",
 def bar_quality(daily_bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per instrument: repeats, restatements, and on current bars missing, odd and absent days.
 
-    Fetches are hash-partitioned by instrument once; the per-day and the
-    per-instrument aggregates both run on that partitioning.
+    Both aggregates reduce their rows before the shuffle.  NaN counts as missing.
     """
-    src = daily_bars.repartition("instrument_id")
-    latest = F.max_by(F.struct(nan_to_null(F.col("close")).alias("close"), "volume", "high", "low"),
-                      F.col("fetched_at"))
-    days = src.groupBy("instrument_id", "bar_date").agg(
+    prices = [nan_to_null(F.col(c)).alias(c) for c in ("close", "high", "low")]
+    latest = F.max_by(F.struct(*prices, "volume"), F.col("fetched_at"))
+    days = daily_bars.groupBy("instrument_id", "bar_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("fetched_at").alias("n_fetches"),
         latest.alias("bar"),

@@ -43,7 +43,7 @@ def lag(x: str, k: int, partition: str = PARTITION) -> str:
 
 
 def div(a: str, b: str) -> str:
-    return f"(CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) WHEN ({a}) <> 0 THEN sign({a}) * 'inf'::DOUBLE END)"
+    return f"(CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) WHEN ({b}) = 0 AND ({a}) <> 0 THEN sign({a}) * 'inf'::DOUBLE END)"
 
 
 def change(a: str, b: str) -> str:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from candlepath.operators import indicators as ind
 from candlepath.operators import resample as rs
 from candlepath.operators.series import HOURLY
 from candlepath.plans.sqltext import full, gains, rsi
-from candlepath.session import read_table, run_dir
+from candlepath.session import materialize, read_table, run_dir
+from candlepath.streaming.trade_bars import LATENESS
 
 BAR_COLUMNS = ("instrument_id", "bar_ts", "open", "high", "low", "close", "volume", "trades")
 CLEAN_COLUMNS = ("trade_id", "instrument_id", "symbol", "venue", "ts", "received_at", "price", "size",
@@ -56,22 +58,50 @@ def trade_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return rs.feed_quality(_trades(spark, root))
 
 
+def stream_late_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trades per instrument and hour that arrive too late for the hourly-bar stream, and their size.
+
+    Lateness is judged for each trade by its own times, so the counts are the
+    same however the feed is cut into batches, and add up with the stream's
+    bars to all valid trades.
+    """
+    trades = _trades(spark, root)
+    late = trades.where(rs.valid_trade(trades) & (F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATENESS}")))
+    hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("bar_ts")
+    return late.select("trade_id", "instrument_id", hour, "size").dropDuplicates(["trade_id"]).groupBy("instrument_id", "bar_ts").agg(
+        F.count("*").alias("late_trades"), F.sum("size").alias("late_volume"))
+
+
 def land_trades(trades: DataFrame, instruments: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid distinct trades by trade_date, and invalid ones with a reason.
+    """Add valid distinct trades by trade_date, and invalid ones with a reason, to what is stored.
 
-    Partitions are overwritten dynamically: only the trade dates present in
-    this input are replaced, so a rerun or a restart after a stop writes
-    each trade exactly once.
+    The trade dates in this delivery are merged with their stored trades by
+    trade_id and replaced; other dates stay.  So deliveries may share dates, and
+    a rerun or a restart after a stop stores each trade exactly once.
     """
-    classified = rs.classify_trades(trades, instruments)
-    spark = trades.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    classified = materialize(rs.classify_trades(trades, instruments), trades.sparkSession, "classified_trades")
     valid = classified.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    valid.write.mode("overwrite").partitionBy("trade_date").parquet(clean_path)
+    _merge_dates(valid, clean_path)
     bad = classified.where(F.col("reason").isNotNull()).select(
         "trade_id", "reason", "instrument_id", F.col("feed_symbol").alias("symbol"), "venue", "ts",
         "received_at", "price", "size", "side", "conditions", "trade_date")
-    bad.write.mode("overwrite").partitionBy("trade_date").parquet(quarantine_path)
+    _merge_dates(bad, quarantine_path)
+
+
+def _merge_dates(trades: DataFrame, path: str) -> None:
+    """Replace the trade dates of ``trades`` by their union with the stored trades of those dates."""
+    spark = trades.sparkSession
+    try:
+        stored = spark.read.schema(trades.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        # One row per date: bounded by the calendar.
+        dates = [r[0] for r in trades.select("trade_date").distinct().collect()]
+        same_dates = stored.where(F.col("trade_date").isin(dates)).select(*trades.columns)
+        trades = materialize(trades.unionByName(same_dates).dropDuplicates(["trade_id"]), spark, "merged_trades")
+    trades.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(path)
 
 
 def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -104,6 +134,14 @@ GROUP BY instrument_id, date_trunc('{unit}', ts)
 """
 
 
+STREAM_LATE_TRADES_SQL = f"""
+WITH t AS (SELECT trade_id, any_value(instrument_id) AS instrument_id, any_value(ts) AS ts, any_value(received_at) AS received_at,
+                  any_value(price) AS price, any_value(size) AS size, any_value(conditions) AS conditions
+           FROM trades GROUP BY trade_id)
+SELECT instrument_id, date_trunc('hour', ts)::TIMESTAMP AS bar_ts, count(*)::BIGINT AS late_trades, sum(size) AS late_volume
+FROM t WHERE {_VALID} AND received_at - ts > INTERVAL 1 HOUR
+GROUP BY instrument_id, date_trunc('hour', ts)
+"""
 RESAMPLE_TRADES_HOURLY_SQL = _bars_sql("hour")
 RESAMPLE_TRADES_DAILY_SQL = _bars_sql("day")
 

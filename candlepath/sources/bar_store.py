@@ -15,7 +15,8 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,12 +55,17 @@ def latest_per_key(df: DataFrame) -> DataFrame:
 
 
 def _commits(spark: SparkSession, table: str) -> list[dict]:
-    path = os.path.join(table, "_commits")
+    return sorted((json.loads(r.value) for r in commit_log(spark, table)), key=lambda r: r["seq"])
+
+
+def commit_log(spark: SparkSession, table: str) -> list[Row]:
+    """Commit records of a table; none before its first batch.  Any other read error is raised."""
     try:
-        df = spark.read.option("recursiveFileLookup", True).json(path)
-    except Exception:
+        return spark.read.option("recursiveFileLookup", True).text(os.path.join(table, "_commits")).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    return sorted((r.asDict() for r in df.collect()), key=lambda r: r["seq"])
 
 
 def current(spark: SparkSession, table: str) -> DataFrame | None:
@@ -96,6 +102,27 @@ def apply_batch(spark: SparkSession, table: str, batch_id: str, batch: DataFrame
 BATCH_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
+def pending_batches(fetches: DataFrame, batch_key: str, done: set[str]) -> list[tuple[str | None, str, DataFrame]]:
+    """Name, identity and rows of every batch that isn't committed as it is now, oldest first.
+
+    The identity covers the batch's content, so a period that was committed is
+    pending again once later fetches have joined it.  Merging is idempotent, so
+    the rows it shares with the earlier batch do no harm.  Fetches without a
+    fetch time form a batch of their own, applied first.
+    """
+    name = F.date_format("fetched_at", BATCH_FORMATS[batch_key]).alias("name")
+    content = F.sum(F.xxhash64(*sorted(fetches.columns)).cast("decimal(38,0)"))
+    # One row per period: bounded by the calendar, not by the data.
+    found = fetches.groupBy(name).agg(F.count("*").alias("n"), content.alias("content"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")).collect()
+    pending = []
+    for r in sorted(found, key=lambda r: (r["name"] is not None, r["name"] or "")):
+        identity = f"{r['name']}:{r['n']}:{r['content']}"
+        period = F.col("fetched_at").isNull() if r["name"] is None else F.col("fetched_at").between(F.lit(r["first"]), F.lit(r["last"]))
+        if identity not in done:
+            pending.append((r["name"], identity, fetches.where(period)))
+    return pending
+
+
 def ingest(spark: SparkSession, fetches: DataFrame, table: str, batch_key: str = "year",
            stop_after: int | None = None) -> list[str]:
     """Apply every not yet committed batch of ``fetches`` (by fetch year, month or day), oldest first.
@@ -103,18 +130,10 @@ def ingest(spark: SparkSession, fetches: DataFrame, table: str, batch_key: str =
     Returns the batch ids applied in this run.  ``stop_after`` ends the run
     after that many batches, as a stop would.
     """
-    key = F.date_format("fetched_at", BATCH_FORMATS[batch_key])
-    keyed = fetches.withColumn("__batch", key)
-    # One row per batch: bounded by the calendar, not by the data.
-    # Fetches without a fetch time form a batch of their own, applied first.
-    batches = sorted((r[0] for r in keyed.select("__batch").distinct().collect()), key=lambda b: (b is not None, b or ""))
-    done = committed_batches(spark, table)
     applied = []
-    for b in batches:
-        if b in done:
-            continue
+    for name, identity, rows in pending_batches(fetches, batch_key, committed_batches(spark, table)):
         if stop_after is not None and len(applied) >= stop_after:
             break
-        if apply_batch(spark, table, b, keyed.where(F.col("__batch").eqNullSafe(F.lit(b))).drop("__batch")):
-            applied.append(b)
+        if apply_batch(spark, table, identity, rows):
+            applied.append(name)
     return applied

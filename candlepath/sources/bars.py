@@ -31,20 +31,18 @@ def current_daily_bars(daily_bars: DataFrame, columns: Sequence[str] = PAYLOAD_C
     chooses the payload to carry, so a job that needs only closes scans
     only closes.
 
-    With ``by_series`` the fetches are hash-partitioned by instrument before
-    the aggregate.  That partitioning also satisfies the per-series windows
-    that follow, so picking the current bar and computing indicators share
-    one shuffle.  A series holds one row per day and fetch, which is
-    bounded by the calendar span, not by the data volume.
+    Fetches are reduced where they are read, so an instrument that is fetched
+    very often sends one row per day and task.  With ``by_series`` the current
+    bars are then hash-partitioned by instrument for the per-series windows
+    that follow; a series holds one row per day.
     """
     payload = [c for c in columns if c not in ("instrument_id", "bar_date", "fetched_at")]
-    src = daily_bars
-    if by_series:
-        src = src.repartition("instrument_id")
     aggs = [F.max_by(F.struct(*payload, "fetched_at"), F.col("fetched_at")).alias("_bar")]
     if with_fetch_count:
         aggs.append(F.count_distinct("fetched_at").alias("n_fetches"))
-    latest = src.groupBy("instrument_id", "bar_date").agg(*aggs)
+    latest = daily_bars.groupBy("instrument_id", "bar_date").agg(*aggs)
+    if by_series:
+        latest = latest.repartition("instrument_id")
     out_cols = []
     for c in payload:
         v = F.col(f"_bar.{c}")

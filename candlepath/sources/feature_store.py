@@ -32,7 +32,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlepath.sources.bar_store import BAR_SCHEMA, BATCH_FORMATS, PRICES, latest_per_key
+from candlepath.sources.bar_store import BAR_SCHEMA, PRICES, commit_log, latest_per_key, pending_batches
 
 DEFAULT_BUCKETS = 64
 _BAR_COLUMNS = [f.name for f in BAR_SCHEMA.fields]
@@ -47,13 +47,8 @@ def bucket_of(col: str, buckets: int):
 
 
 def _commits(spark: SparkSession, table: str) -> list[dict]:
-    path = os.path.join(table, "_commits")
-    try:
-        df = spark.read.option("recursiveFileLookup", True).text(path)
-    except Exception:
-        return []
     # One small record per applied batch: bounded by the number of batches.
-    return sorted((json.loads(r.value) for r in df.collect()), key=lambda r: r["seq"])
+    return sorted((json.loads(r.value) for r in commit_log(spark, table)), key=lambda r: r["seq"])
 
 
 def _manifest(commits: list[dict]) -> dict:
@@ -76,10 +71,7 @@ def _read(spark: SparkSession, paths: list[str], schema=None) -> DataFrame | Non
 
 def _written_buckets(spark: SparkSession, path: str, schema) -> dict[str, str]:
     """Bucket folders that hold files after a bucket-partitioned write (a listing, no scan)."""
-    try:
-        files = spark.read.schema(schema).parquet(path).inputFiles()
-    except Exception:
-        return {}
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     found = {}
     for f in files:
         m = _BUCKET_DIR.search(f)
@@ -165,19 +157,12 @@ def refresh(spark: SparkSession, fetches: DataFrame, table: str, batch_key: str
     applied in this run; ``stop_after`` ends the run after that many, as a
     stop would.
     """
-    keyed = fetches.withColumn("__batch", F.date_format("fetched_at", BATCH_FORMATS[batch_key]))
-    # One row per batch: bounded by the calendar, not by the data.
-    # Fetches without a fetch time form a batch of their own, applied first.
-    batches = sorted((r[0] for r in keyed.select("__batch").distinct().collect()), key=lambda b: (b is not None, b or ""))
-    done = committed_batches(spark, table)
     applied = []
-    for b in batches:
-        if b in done:
-            continue
+    for name, identity, rows in pending_batches(fetches, batch_key, committed_batches(spark, table)):
         if stop_after is not None and len(applied) >= stop_after:
             break
-        apply_batch(spark, table, b, keyed.where(F.col("__batch").eqNullSafe(F.lit(b))).drop("__batch"), buckets)
-        applied.append(b)
+        apply_batch(spark, table, identity, rows, buckets)
+        applied.append(name)
     return applied
 
 

@@ -58,8 +58,8 @@ def run_hourly_bars(spark: SparkSession, source: str, sink: str, checkpoint: str
     """Process everything now available in ``source`` and stop; restartable from ``checkpoint``."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
-    # A source given as one file is its folder, filtered to that file's name.
-    if source.endswith(".parquet"):
+    # A source that is one file is read as its folder, filtered to that file's name.
+    if [f.rsplit("/", 1)[1] for f in spark.read.parquet(source).inputFiles()] == [source.rsplit("/", 1)[1]]:
         folder, name = source.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source = folder

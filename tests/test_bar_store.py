@@ -51,3 +51,14 @@ def test_batch_with_other_schema_is_rejected_whole(spark, data_dir):
     assert not bs.apply_batch(spark, table, "bad", fetches.withColumn("volume", F.col("volume").cast("double")))
     assert not bs.apply_batch(spark, table, "bad", fetches.drop("adj_close"))
     assert bs.current(spark, table) is None
+
+
+def test_later_fetches_of_a_committed_year_are_applied(spark, sf001):
+    fetches = spark.read.parquet(f"{sf001}/daily_bars.parquet")
+    table, whole = tempfile.mkdtemp(prefix="run-") + "/bars", tempfile.mkdtemp(prefix="run-") + "/bars"
+    early = F.xxhash64("instrument_id", "bar_date", "fetched_at") % 5 != 0
+    bs.ingest(spark, fetches.where(early), table)
+    assert bs.ingest(spark, fetches, table)
+    bs.ingest(spark, fetches, whole)
+    assert bs.current(spark, table).exceptAll(bs.current(spark, whole)).isEmpty()
+    assert bs.current(spark, table).count() == bs.current(spark, whole).count()

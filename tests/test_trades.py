@@ -91,3 +91,14 @@ def test_landing_quarantines_with_first_reason_and_reruns_cleanly(spark):
     assert {r.symbol for r in rows} == {"AAA"}
     reasons = {r.trade_id: r.reason for r in spark.read.parquet(bad).collect()}
     assert reasons == {15: "cancelled", 16: "bad_price", 17: "bad_size", 18: "unmapped", 19: "unmapped"}
+
+
+def test_deliveries_that_share_a_date_are_merged(spark):
+    instruments = spark.createDataFrame([(1, "AAA")], "instrument_id BIGINT, symbol STRING")
+    base = tempfile.mkdtemp(prefix="run-")
+    clean, bad = os.path.join(base, "clean"), os.path.join(base, "quarantine")
+    feed = _feed(spark)
+    for part in (feed.where("trade_id < 13 or trade_id = 15"), feed.where("trade_id >= 13"), feed.where("trade_id = 20")):
+        trades.land_trades(part, instruments, clean, bad)
+    assert sorted(r.trade_id for r in spark.read.parquet(clean).collect()) == [10, 11, 12, 13, 14, 20]
+    assert sorted(r.trade_id for r in spark.read.parquet(bad).collect()) == [15, 16, 17, 18, 19]
