@@ -19,15 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlepath.llm.tables import keyed_rows
+from candlepath.llm.words import byte_hashes, slices, text_bytes
 
 #: White space as tokenizer patterns understand it, within a character class.
 SPACE = "\t-\r \x85\xa0  -     　"
-#: The same beyond the plain space, as single characters, and control characters that only Python takes for white space.
-OTHER_SPACES = [chr(c) for c in (*range(9, 14), *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
-LINE_BREAK = "\n"
-
-#: Words held with their ids at most, before a task starts afresh.
-CACHE_WORDS = 1_500_000
+#: Bytes that are, or may begin, white space other than a plain space.
+_ODD_SPACE = np.isin(np.arange(256), [*range(9, 14), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def byte_letters() -> list[str]:
@@ -60,7 +57,6 @@ class Encoder:
             if self.words
             else rf"{short}| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
         )
-        self.not_space = regex.compile(f"[^{SPACE}]+")
         letters = byte_letters()
         self.bytes_of = {letter: b for b, letter in enumerate(letters)}
         self.inner = np.array([self.ids[x] for x in letters])
@@ -71,11 +67,6 @@ class Encoder:
         keys = self.left * self.base + self.right
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
-        self._reset()
-
-    def _reset(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.base + right
@@ -141,61 +132,85 @@ class Encoder:
         left = np.flatnonzero(symbols[:n] >= 0)
         return symbols[left], np.append(0, np.searchsorted(left, ends))
 
-    def segments(self, text: str) -> list[str]:
-        """Parts of a text that can be encoded on their own."""
-        odd = [c for c in OTHER_SPACES if c in text]
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of parts that can be encoded on their own, and the parts' bounds by text.
+
+        Texts are cut before single spaces between two characters that surely
+        aren't white space, since no token spans such a place.
+        """
+        space = data == 32
+        odd = space | _ODD_SPACE[data]
+        cut = space.copy()
+        cut[:-1] &= ~odd[1:]
+        for back, unsafe in ((1, odd), (2, data == 0xC2), (3, (data >= 0xE1) & (data <= 0xE3))):
+            cut[back:] &= ~unsafe[:-back]
+        cut[:1] = False
+        cut[-1:] = False
+        begins = offsets[:-1][np.diff(offsets) > 0]
+        cut[begins] = True
+        starts = np.flatnonzero(cut)
+        return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in one array, and the number of each part's ids."""
+        pieces, owner, fixed = [], [], []
+        for i, part in enumerate(parts):
+            if "<|" in part and self.split_special.search(part):
+                for text in self.split_special.split(part):
+                    found = [text] if text in self.special else self._pieces(text)
+                    fixed += [len(pieces) + k for k in range(len(found)) if text in self.special]
+                    pieces += found
+                    owner += [i] * len(found)
+            else:
+                found = self._pieces(part)
+                pieces += found
+                owner += [i] * len(found)
+        if not pieces:
+            return np.zeros(0, np.int64), np.zeros(len(parts), np.int64)
+        special = [self.special[pieces[k]] for k in fixed]
+        for k in fixed:
+            pieces[k] = "."
+        ids, bounds = self.merge([p.encode() for p in pieces])
+        ids[bounds[fixed]] = special
+        return ids, np.bincount(owner, np.diff(bounds), len(parts)).astype(np.int64)
+
+    def _pieces(self, text: str) -> list[str]:
         if self.words:
-            if any(t in text for t in self.special):
-                return [x for part in self.split_special.split(text) for x in ([part] if part in self.special else self.not_space.findall(part))]
-            return self.not_space.findall(text) if any("\x1c" <= c <= "\x1f" for c in odd) else text.split()
-        plain = odd in ([], [LINE_BREAK]) and not ("  " in text or "\n " in text or " \n" in text or text[:1] == " " or text[-1:] == " ")
-        if plain and not any(t in text for t in self.special):
-            return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.pattern.findall(text)
-        return [x for part in self.split_special.split(text) for x in ([part] if part in self.special else self.pattern.findall(part))]
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode segments not met before, all at once."""
-        pieces, owner, fixed = [], [], {}
-        for i, segment in enumerate(new):
-            if segment in self.special:
-                fixed[i] = self.special[segment]
-                continue
-            if self.words:
-                segment = unicodedata.normalize("NFC", segment)
-                segment = segment.lower() if segment.isascii() else "".join(map(str.lower, segment))
-            found = self.pattern.findall(segment)
-            pieces += [p.encode() for p in found]
-            owner += [i] * len(found)
-        ids, bounds = self.merge(pieces) if pieces else (np.zeros(0, np.int64), np.zeros(1, np.int64))
-        owner = np.repeat(np.array(owner, np.int64), np.diff(bounds))
-        if fixed:
-            owner, ids = np.append(owner, [*fixed]), np.append(ids, [*fixed.values()])
-            order = np.argsort(owner, kind="stable")
-            owner, ids = owner[order], ids[order]
-        lengths = np.bincount(owner, minlength=len(new))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.starts = np.append(self.starts, len(self.flat) + np.cumsum(lengths) - lengths)
-        self.lengths = np.append(self.lengths, lengths)
-        self.flat = np.append(self.flat, ids)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        if len(self.known) > CACHE_WORDS:
-            self._reset()
-        new: set[str] = set()
-        for text in texts:
-            new.update(self.segments(text))
-        new.difference_update(self.known)
-        if new:
-            self._learn(list(new))
-        out = []
-        for text in texts:
-            parts = self.segments(text)
-            which = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-            lengths = self.lengths[which]
-            shift = self.starts[which] - np.cumsum(lengths) + lengths
-            out.append(self.flat[np.repeat(shift, lengths) + np.arange(lengths.sum())])
-        return out
+            text = unicodedata.normalize("NFC", text)
+            text = text.lower() if text.isascii() else "".join(map(str.lower, text))
+        return self.pattern.findall(text)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and the bounds of each text's ids.
+
+        Every different part is encoded once; parts are told apart by 64-bit hashes.
+        """
+        hashes, first_part, counts, held = [], [0], [np.zeros(1, np.int64)], []
+        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, bounds = self._cuts(data, offsets)
+            hashes.append(byte_hashes(data, starts, ends))
+            first_part.append(first_part[-1] + len(starts))
+            counts.append(np.diff(bounds))
+            held.append((data.tobytes(), starts, ends))
+        bounds = np.cumsum(np.concatenate(counts))
+        if not bounds[-1]:
+            return np.zeros(0, np.int64), bounds
+        _, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        parts, order = [], np.argsort(first)
+        cuts = np.searchsorted(first[order], first_part)
+        for (data, starts, ends), before, a, b in zip(held, first_part, cuts, cuts[1:]):
+            at = first[order[a:b]] - before
+            parts += [data[x:y].decode() for x, y in zip(starts[at].tolist(), ends[at].tolist())]
+        ids, lengths = self._encode_parts(parts)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        which = place[which]
+        begin = np.cumsum(lengths) - lengths
+        lengths = lengths[which]
+        ends = np.cumsum(lengths)
+        flat = ids[np.repeat(begin[which] - ends + lengths, lengths) + np.arange(ends[-1])]
+        return flat, np.append(0, ends)[bounds]
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens with a space between them where the file marks word ends; otherwise the text itself."""
@@ -209,11 +224,10 @@ def _round_trip(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
         for batch in batches:
-            ids = encoder.encode(batch.column("text").fill_null("").to_pylist())
-            bounds = np.cumsum([0, *map(len, ids)])
-            flat = pa.array(np.concatenate([*ids, np.zeros(0, np.int64)]).astype(np.int32))
-            tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), flat)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), tokens, pa.array(map(encoder.decode, ids), pa.string())], names=["row", "text", "ids", "decoded"])
+            ids, bounds = encoder.encode(batch.column("text"))
+            tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            decoded = [encoder.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), tokens, pa.array(decoded, pa.string())], names=["row", "text", "ids", "decoded"])
 
     return run
 

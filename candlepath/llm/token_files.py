@@ -128,8 +128,9 @@ def _shards(tokenizer: str, end_id: int):
         docs, ids, held, number, part = [], [], 0, 0, 0
         for batch in batches:
             part = batch.column("part")[0].as_py() if batch.num_rows else part
-            names = batch.column("id").to_pylist()
-            for name, found in zip(names, encoder.encode(batch.column("text").fill_null("").to_pylist())):
+            flat, bounds = encoder.encode(batch.column("text"))
+            for name, a, b in zip(batch.column("id").to_pylist(), bounds, bounds[1:]):
+                found = flat[a:b]
                 if held and held + len(found) >= SHARD_TOKENS:
                     yield shard(part, number, docs, ids, width)
                     docs, ids, held, number = [], [], 0, number + 1

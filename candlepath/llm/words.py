@@ -109,16 +109,21 @@ def word_places(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.nd
     return data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """One hash for each span of bytes."""
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
+    if fold_case:
+        values[65:91] = values[97:123]
+    return SpanHasher(values[data], _BYTE_STEP)(starts, ends)
+
+
 def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Words:
     """Hashes of the words of each text.
 
     ``fold_case`` treats A-Z as a-z; other letters keep their case.
     """
     data, starts, ends, bounds = word_places(texts, separators)
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
-    if fold_case:
-        values[65:91] = values[97:123]
-    return Words(SpanHasher(values[data], _BYTE_STEP)(starts, ends), bounds)
+    return Words(byte_hashes(data, starts, ends, fold_case), bounds)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

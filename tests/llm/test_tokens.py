@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import frame, passages
 from tokenizers import Tokenizer
@@ -25,7 +26,9 @@ def test_ids_and_text_equal_the_library(name):
     odd = ["", " ", "  a  b ", "a\n b \n\nc\t d", "it's 123 <|endoftext|> x<|endoftext|>y", "a" * 999, "ΣΑΣ İ é", "\x1cfoo\x1f bar\x85", "🙂 日本"]
     texts = odd + ["".join(pick.choices("ab \n'sétD1.,<|>\t́ \0", k=pick.randint(1, 60))) for _ in range(500)]
     encoder, library = Encoder(tokenizer_file(name)), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+    flat, bounds = encoder.encode(pa.array(texts))
+    for text, a, b in zip(texts, bounds, bounds[1:], strict=False):
+        ids = flat[a:b]
         assert list(ids) == library.encode(text, add_special_tokens=False).ids
         assert encoder.decode(ids) == library.decode(list(ids), skip_special_tokens=False)
 
