@@ -23,6 +23,8 @@ from candlepath.llm.words import byte_hashes, slices, text_bytes
 
 #: White space as tokenizer patterns understand it, within a character class.
 SPACE = "\t-\r \x85\xa0  -     　"
+#: Parts of texts whose ids are put together at a time.
+GATHER = 1 << 18
 #: Bytes that are, or may begin, white space other than a plain space.
 _ODD_SPACE = np.isin(np.arange(256), [*range(9, 14), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -59,8 +61,8 @@ class Encoder:
         )
         letters = byte_letters()
         self.bytes_of = {letter: b for b, letter in enumerate(letters)}
-        self.inner = np.array([self.ids[x] for x in letters])
-        self.last = np.array([self.ids[x + self.suffix] for x in letters])
+        self.inner = np.array([self.ids[x] for x in letters], np.int32)
+        self.last = np.array([self.ids[x + self.suffix] for x in letters], np.int32)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.left, self.right, self.merged = (np.array(x) for x in zip(*((self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs)))
         self.base = max(self.names) + 1
@@ -69,7 +71,7 @@ class Encoder:
         self.keys = keys[self.order]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left * self.base + right
+        keys = left.astype(np.int64) * self.base + right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.order[at], -1)
 
@@ -78,11 +80,13 @@ class Encoder:
         data = np.frombuffer(b"".join(pieces), np.uint8)
         n = len(data)
         ends = np.cumsum([len(p) for p in pieces])
-        symbols = np.append(self.inner[data], -1)
+        symbols = np.append(self.inner[data], np.int32(-1))
         symbols[ends - 1] = self.last[data[ends - 1]]
-        following = np.append(np.arange(1, n + 1), n)
+        following = np.arange(1, n + 2)
+        following[n] = n
         following[ends - 1] = n
-        previous = np.append(np.arange(-1, n - 1), n)
+        previous = np.arange(-1, n)
+        previous[n] = n
         previous[np.append(0, ends[:-1])] = n
         lists: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -166,7 +170,7 @@ class Encoder:
                 pieces += found
                 owner += [i] * len(found)
         if not pieces:
-            return np.zeros(0, np.int64), np.zeros(len(parts), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(parts), np.int64)
         special = [self.special[pieces[k]] for k in fixed]
         for k in fixed:
             pieces[k] = "."
@@ -195,22 +199,28 @@ class Encoder:
             held.append((data.tobytes(), starts, ends))
         bounds = np.cumsum(np.concatenate(counts))
         if not bounds[-1]:
-            return np.zeros(0, np.int64), bounds
-        _, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            return np.zeros(0, np.int32), bounds
+        hashes = np.concatenate(hashes)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        del hashes
         parts, order = [], np.argsort(first)
         cuts = np.searchsorted(first[order], first_part)
         for (data, starts, ends), before, a, b in zip(held, first_part, cuts, cuts[1:]):
             at = first[order[a:b]] - before
             parts += [data[x:y].decode() for x, y in zip(starts[at].tolist(), ends[at].tolist())]
-        ids, lengths = self._encode_parts(parts)
-        place = np.empty(len(order), np.int64)
+        del held
+        place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
         which = place[which]
+        ids, lengths = self._encode_parts(parts)
         begin = np.cumsum(lengths) - lengths
-        lengths = lengths[which]
-        ends = np.cumsum(lengths)
-        flat = ids[np.repeat(begin[which] - ends + lengths, lengths) + np.arange(ends[-1])]
-        return flat, np.append(0, ends)[bounds]
+        ends = np.append(0, np.cumsum(lengths[which]))
+        flat = np.empty(ends[-1], np.int32)
+        for start in range(0, len(which), GATHER):
+            part = which[start : start + GATHER]
+            a, b = ends[start], ends[start + len(part)]
+            flat[a:b] = ids[np.repeat(begin[part] - ends[start : start + len(part)], lengths[part]) + np.arange(a, b)]
+        return flat, ends[bounds]
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens with a space between them where the file marks word ends; otherwise the text itself."""

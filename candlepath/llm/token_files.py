@@ -135,7 +135,7 @@ def _shards(tokenizer: str, end_id: int):
                     yield shard(part, number, docs, ids, width)
                     docs, ids, held, number = [], [], 0, number + 1
                 docs.append(name)
-                ids.append(np.append(found, end_id))
+                ids.append(np.append(found, np.int32(end_id)))
                 held += len(found) + 1
         if docs:
             yield shard(part, number, docs, ids, width)
