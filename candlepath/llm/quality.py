@@ -26,25 +26,25 @@ LABELLED_TEXTS = 3000
 LATENT = 48
 NEIGHBOURS = 25
 
-#: Character kinds by byte: other, space, line break, digit, lower case, upper case, non-ASCII, then single marks.
-_MARKS = b".,!|-'\":;"
-_KINDS = np.zeros(256, np.int64)
-_KINDS[[32, 9]] = 1
-_KINDS[[10, 13]] = 2
-_KINDS[48:58] = 3
-_KINDS[97:123] = 4
-_KINDS[65:91] = 5
-_KINDS[128:] = 6
-_KINDS[list(_MARKS)] = np.arange(7, 16)
-TERMS = 16**3
+#: Character kinds by byte: other mark, space, line break, digit, lower case, upper case, non-ASCII, then single marks.
+KINDS = 10
+_KIND = np.zeros(256, np.int64)
+_KIND[[32, 9]] = 1
+_KIND[[10, 13]] = 2
+_KIND[48:58] = 3
+_KIND[97:123] = 4
+_KIND[65:91] = 5
+_KIND[128:] = 6
+_KIND[list(b".,!")] = [7, 8, 9]
+TERMS = KINDS**3
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
     """Damped relative counts of each text's terms, one row for each text."""
     data, offsets = text_bytes(texts)
     out = np.zeros((len(texts), TERMS), np.float32)
-    kinds = _KINDS[data]
-    codes = kinds[:-2] * 256 + kinds[1:-1] * 16 + kinds[2:] if len(kinds) > 2 else kinds[:0]
+    kinds = _KIND[data]
+    codes = (kinds[:-2] * KINDS + kinds[1:-1]) * KINDS + kinds[2:] if len(kinds) > 2 else kinds[:0]
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         if b - a > 2:
             out[i] = np.log1p(np.bincount(codes[a : b - 2], minlength=TERMS) * (1000 / (b - a)))
