@@ -22,7 +22,7 @@ from candlepath.llm.tables import keyed_rows
 from candlepath.llm.words import byte_hashes, slices, text_bytes
 
 #: White space as tokenizer patterns understand it, within a character class.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Parts of texts whose ids are put together at a time.
 GATHER = 1 << 18
 #: Bytes that are, or may begin, white space other than a plain space.
