@@ -36,6 +36,12 @@ def valid_trade(df: DataFrame) -> Column:
     )
 
 
+def start_of(unit: str, ts: Column) -> Column:
+    """Start of the 'hour' or 'day' of a timestamp by its own clock, whatever the session's time zone."""
+    hour = F.hour(ts) if unit == "hour" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), hour, F.lit(0), F.lit(0))
+
+
 def bars_from_trades(trades: DataFrame, unit: str = "hour") -> DataFrame:
     """One OHLCV bar per instrument and ``unit`` ('hour' or 'day') of exchange time.
 
@@ -45,7 +51,7 @@ def bars_from_trades(trades: DataFrame, unit: str = "hour") -> DataFrame:
     """
     valid = trades.where(valid_trade(trades)).select(
         "instrument_id", "trade_id", "ts", "price", "size",
-        F.date_trunc(unit, F.col("ts")).cast("timestamp_ntz").alias("bar_ts"),
+        start_of(unit, F.col("ts")).alias("bar_ts"),
     )
     per_trade = valid.groupBy("instrument_id", "bar_ts", "trade_id").agg(
         F.any_value("ts").alias("ts"),

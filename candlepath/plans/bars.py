@@ -89,7 +89,8 @@ def answer_requests(matched: DataFrame, bars: DataFrame) -> DataFrame:
     """Current bars of each matched request's instrument from its start date on.
 
     The join is on the instrument; a heavily requested instrument makes a
-    skewed partition, which adaptive execution splits.
+    skewed partition, which adaptive execution splits as long as ``bars``
+    come without a partitioning of their own.
     """
     start: Column = F.coalesce(F.col("start_date"), F.lit(DEFAULT_START).cast("date"))
     req = matched.where(F.col("instrument_id").isNotNull()).select(
@@ -103,7 +104,8 @@ def serve_bar_requests(spark: SparkSession, root: str) -> DataFrame:
     matched = match_requests(read_table(spark, root, "bar_requests"), read_table(spark, root, "instruments"))
     unmatched = matched.where(F.col("instrument_id").isNull()).select("request_id", "symbol", "requested_at")
     unmatched.write.mode("overwrite").parquet(os.path.join(run_dir(spark, "bar_requests"), "unmatched"))
-    bars = current_bars(spark, root, ("symbol", "open", "high", "low", "close", "adj_close", "volume"))
+    bars = current_bars(spark, root, ("symbol", "open", "high", "low", "close", "adj_close", "volume"),
+                        by_series=False)
     return answer_requests(matched, bars)
 
 

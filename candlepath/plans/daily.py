@@ -25,18 +25,18 @@ from candlepath.plans import features as feat
 from candlepath.plans.sqltext import CURRENT_BARS, over_indicators
 from candlepath.session import read_table
 from candlepath.sources.bars import current_daily_bars as current_op
-from candlepath.sources.bars import with_double_volume
+from candlepath.sources.bars import latest_bars, with_double_volume
 
 KEY = ("instrument_id", "bar_date")
 
 
 def current_bars(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
-                 with_fetch_count: bool = False) -> DataFrame:
+                 with_fetch_count: bool = False, by_series: bool = True) -> DataFrame:
     """Current daily bars read from ``{root}/daily_bars.parquet``."""
     raw = read_table(spark, root, "daily_bars")
     if columns is None:
-        return current_op(raw, with_fetch_count=with_fetch_count)
-    return current_op(raw, columns=columns, with_fetch_count=with_fetch_count)
+        return current_op(raw, with_fetch_count=with_fetch_count, by_series=by_series)
+    return current_op(raw, columns=columns, with_fetch_count=with_fetch_count, by_series=by_series)
 
 
 def _closes(spark: SparkSession, root: str) -> DataFrame:
@@ -45,17 +45,14 @@ def _closes(spark: SparkSession, root: str) -> DataFrame:
 
 def current_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """The latest fetch of every instrument-day, NaN prices as NULL."""
-    out = current_bars(spark, root, with_fetch_count=True)
+    out = current_bars(spark, root, with_fetch_count=True, by_series=False)
     return out.select("instrument_id", "symbol", "bar_date", "open", "high", "low", "close",
                       "adj_close", "volume", "fetched_at", "n_fetches")
 
 
 def latest_bar(spark: SparkSession, root: str) -> DataFrame:
     """The current bar with the greatest bar_date of every instrument."""
-    bars = current_bars(spark, root)
-    last = ind.last_rows(bars, DAILY)
-    return last.select("instrument_id", "bar_date", "symbol", "open", "high", "low", "close",
-                       "adj_close", "volume", "fetched_at")
+    return latest_bars(read_table(spark, root, "daily_bars"))
 
 
 def sma(spark: SparkSession, root: str) -> DataFrame:

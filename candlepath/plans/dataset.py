@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlepath.operators import drift
 from candlepath.operators import indicators as ind
 from candlepath.operators import scaling as sc
 from candlepath.operators import splits as sp
@@ -136,6 +137,12 @@ def prepare_training_set(spark: SparkSession, root: str) -> DataFrame:
     return _long(out.select(*ids, *feat.MODEL_FEATURES), ids, feat.MODEL_FEATURES)
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each training feature has moved from the training rows to the later holdout rows."""
+    out, _ = scaled(prepared_unscaled(spark, root), spark)
+    return drift.feature_drift(sp.chronological_split(out), feat.MODEL_FEATURES)
+
+
 def prepare_training_from_files(spark: SparkSession, root: str) -> DataFrame:
     """The training preparation run on landed feature sheets instead of the stored dataset.
 

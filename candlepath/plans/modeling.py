@@ -4,8 +4,9 @@ The training job prepares the 69-feature matrix with the scaler fitted on
 training rows only, tunes boosted trees by stratified five-fold accuracy,
 refits the best point, scores the holdout, cross-validates and saves one
 bundle (model, scaler statistics, feature order, chosen parameters) under
-the shared folder.  Scoring and forecasting jobs load that bundle, and
-train one with the default search when none has been saved for the input.
+the shared folder.  ``forecast_latest`` and ``forecast_files`` load a bundle
+and fail without one; the jobs over a folder of tables train it first, once for
+the same bars.
 
 Each series' last bar has no next close, so its label is not an
 observation; it takes no part in fitting or metrics.
@@ -29,7 +30,7 @@ from candlepath.operators.series import DAILY, Series
 from candlepath.plans import dataset, landing
 from candlepath.plans import features as feat
 from candlepath.plans.daily import KEY, current_bars
-from candlepath.session import materialize, run_dir, shared_dir
+from candlepath.session import materialize, read_table, run_dir, shared_dir
 from candlepath.sources.bars import with_double_volume
 
 # A one-point corner of the full grid: the fewest, shallowest trees.  The
@@ -41,8 +42,10 @@ QUICK_GRID = {
 
 
 def bundle_path(spark: SparkSession, root: str) -> str:
-    """Where the direction model trained on ``root`` is kept."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    """Where the direction model trained on the present bars of ``root`` is kept; other bars give another path."""
+    bars = read_table(spark, root, "daily_bars")
+    content = bars.agg(F.count("*"), F.sum(F.xxhash64(*bars.columns).cast("decimal(38,0)"))).first()
+    key = hashlib.sha1(f"{root} {content[0]} {content[1]}".encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "candlepath", "models", "direction", key)
 
 
@@ -114,8 +117,8 @@ def train(spark: SparkSession, root: str, grid: dict = QUICK_GRID, with_report:
     return spark.createDataFrame(metrics, "metric STRING, value DOUBLE")
 
 
-def ensure_bundle(spark: SparkSession, root: str) -> md.Bundle:
-    """The saved bundle for ``root``; trained with the default search when absent."""
+def trained_bundle(spark: SparkSession, root: str) -> md.Bundle:
+    """The bundle of the present bars of ``root``, trained with the default search unless that was done before."""
     path = bundle_path(spark, root)
     try:
         return md.load_bundle(spark, path)
@@ -147,18 +150,18 @@ def _test_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def score_direction(spark: SparkSession, root: str) -> DataFrame:
     """Class and both probabilities of every holdout row, from the saved bundle."""
-    bundle = ensure_bundle(spark, root)
+    bundle = trained_bundle(spark, root)
     return md.score(bundle, _test_rows(spark, root), [*KEY, "target"])
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importance share of each of the 69 features in the saved model."""
-    return md.feature_importance(ensure_bundle(spark, root))
+    return md.feature_importance(trained_bundle(spark, root))
 
 
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the holdout rows before saving the bundle and after loading it back."""
-    bundle = ensure_bundle(spark, root)
+    bundle = trained_bundle(spark, root)
     path = run_dir(spark, "bundle_copy")
     md.save_bundle(bundle, path)
     loaded = md.load_bundle(spark, path)
@@ -182,16 +185,21 @@ def forecast(bundle: md.Bundle, rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def forecast_latest(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Next-bar forecast of every instrument by the bundle saved in ``path``; fails if there is none."""
+    bundle = md.load_bundle(spark, path)
+    return forecast(bundle, ind.last_rows(dataset.prepared_unscaled(spark, root)), list(KEY))
+
+
 def forecast_latest_bars(spark: SparkSession, root: str) -> DataFrame:
     """Next-bar forecast of every instrument from its latest prepared row."""
-    bundle = ensure_bundle(spark, root)
-    latest = ind.last_rows(dataset.prepared_unscaled(spark, root))
-    return forecast(bundle, latest, list(KEY))
+    trained_bundle(spark, root)
+    return forecast_latest(spark, root, bundle_path(spark, root))
 
 
 def cross_validate_direction_model(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold accuracy of the chosen parameters over all prepared rows with a next bar."""
-    ensure_bundle(spark, root)
+    trained_bundle(spark, root)
     point = _point_of(spark.read.parquet(os.path.join(bundle_path(spark, root), "params")))
     scaled, _ = dataset.scaled(dataset.prepared_unscaled(spark, root), spark)
     rows = sp.stratified_folds(_with_has_next(spark, root, scaled).where(F.col("has_next")))
@@ -223,16 +231,23 @@ def train_scoring_bundle(spark: SparkSession, root: str, point: dict | None = No
 
 
 def forecast_from_indicator_files(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast of each landed indicator file from its last row, with the scoring-set bundle.
+    """Forecast of each landed indicator file, by a scoring-set bundle trained on the present bars."""
+    path = scoring_bundle_path(spark, root)
+    try:
+        md.load_bundle(spark, path)
+    except FileNotFoundError:
+        train_scoring_bundle(spark, root)
+    return forecast_files(spark, root, path)
+
+
+def forecast_files(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Forecast of each landed indicator file from its last row by the bundle saved in ``path``; fails if there is none.
 
     The scoring indicators run over each file's rows in line order, with the
     file's own RSI and MACD values; a last row with any missing or infinite
     input (a file shorter than the longest window, for one) gets no forecast.
     """
-    try:
-        bundle = md.load_bundle(spark, scoring_bundle_path(spark, root))
-    except FileNotFoundError:
-        bundle = train_scoring_bundle(spark, root)
+    bundle = md.load_bundle(spark, path)
     series = Series(keys=("file_id",), order=("line_no",))
     rows = landing.read_indicator_files(spark, root)
     feats = feat.scoring_features(rows, series=series, with_inputs=True)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from candlepath.operators import indicators as ind
 from candlepath.operators import resample as rs
 from candlepath.operators.series import HOURLY
-from candlepath.plans.sqltext import full, gains, rsi
+from candlepath.plans.daily import current_bars
+from candlepath.plans.sqltext import CURRENT_BARS, full, gains, rsi
 from candlepath.session import materialize, read_table, run_dir
 from candlepath.streaming.trade_bars import LATENESS
 
@@ -67,11 +68,32 @@ def stream_late_trades(spark: SparkSession, root: str) -> DataFrame:
     """
     trades = _trades(spark, root)
     late = trades.where(rs.valid_trade(trades) & (F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATENESS}")))
-    hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("bar_ts")
+    hour = rs.start_of("hour", F.col("ts")).alias("bar_ts")
     return late.select("trade_id", "instrument_id", hour, "size").dropDuplicates(["trade_id"]).groupBy("instrument_id", "bar_ts").agg(
         F.count("*").alias("late_trades"), F.sum("size").alias("late_volume"))
 
 
+def reconcile_trade_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars from trades beside the provider's, over the days that the trade feed spans.
+
+    Days that only one source has stay, with a status that says which.
+    """
+    traded = rs.bars_from_trades(_trades(spark, root), "day").select(
+        "instrument_id", F.to_date("bar_ts").alias("bar_date"), F.col("close").alias("trade_close"),
+        F.col("volume").alias("trade_volume"), F.lit(True).alias("traded"))
+    traded = materialize(traded, spark, "traded_days")
+    first, last = traded.agg(F.min("bar_date"), F.max("bar_date")).first()
+    provided = current_bars(spark, root, ("close", "volume"), by_series=False).where(F.col("bar_date").between(F.lit(first), F.lit(last)))
+    provided = provided.select("instrument_id", "bar_date", F.col("close").alias("provider_close"),
+                               F.col("volume").alias("provider_volume"), F.lit(True).alias("provided"))
+    both = traded.join(provided, ["instrument_id", "bar_date"], "full")
+    status = F.when(F.col("provided").isNull(), "trades_only").when(F.col("traded").isNull(), "provider_only").otherwise("both")
+    return both.select(
+        "instrument_id", "bar_date", status.alias("status"), "trade_close", "provider_close",
+        (F.try_divide("trade_close", "provider_close") - 1).alias("close_diff"), "trade_volume", "provider_volume",
+        F.try_divide("trade_volume", F.col("provider_volume").cast("double")).alias("volume_share"))
+
+
 def land_trades(trades: DataFrame, instruments: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Add valid distinct trades by trade_date, and invalid ones with a reason, to what is stored.
 
@@ -145,6 +167,17 @@ GROUP BY instrument_id, date_trunc('hour', ts)
 RESAMPLE_TRADES_HOURLY_SQL = _bars_sql("hour")
 RESAMPLE_TRADES_DAILY_SQL = _bars_sql("day")
 
+RECONCILE_TRADE_BARS_SQL = f"""
+WITH t AS (SELECT instrument_id, bar_ts::DATE AS bar_date, close, volume FROM ({_bars_sql("day")})),
+p AS (SELECT instrument_id, bar_date, close, volume FROM ({CURRENT_BARS})
+      WHERE bar_date BETWEEN (SELECT min(bar_date) FROM t) AND (SELECT max(bar_date) FROM t))
+SELECT instrument_id, bar_date,
+  CASE WHEN p.instrument_id IS NULL THEN 'trades_only' WHEN t.instrument_id IS NULL THEN 'provider_only' ELSE 'both' END AS status,
+  t.close AS trade_close, p.close AS provider_close, t.close / nullif(p.close, 0) - 1 AS close_diff,
+  t.volume AS trade_volume, p.volume AS provider_volume, t.volume / nullif(p.volume, 0) AS volume_share
+FROM t FULL JOIN p USING (instrument_id, bar_date)
+"""
+
 _HP = "PARTITION BY instrument_id ORDER BY bar_ts"
 HOURLY_INDICATOR_PANEL_SQL = f"""
 WITH h AS ({_bars_sql("hour")}),

@@ -54,6 +54,17 @@ def current_daily_bars(daily_bars: DataFrame, columns: Sequence[str] = PAYLOAD_C
     return latest.select("instrument_id", "bar_date", *out_cols)
 
 
+def latest_bars(daily_bars: DataFrame) -> DataFrame:
+    """The current bar with the greatest bar_date of every instrument.
+
+    One aggregate over the fetches, which leaves a row per instrument and task to shuffle.
+    """
+    payload = F.struct("bar_date", *PAYLOAD_COLUMNS)
+    last = daily_bars.groupBy("instrument_id").agg(F.max_by(payload, F.struct("bar_date", "fetched_at")).alias("_bar"))
+    out = [(nan_to_null(F.col(f"_bar.{c}")) if c in PRICE_COLUMNS else F.col(f"_bar.{c}")).alias(c) for c in PAYLOAD_COLUMNS]
+    return last.select("instrument_id", F.col("_bar.bar_date").alias("bar_date"), *out)
+
+
 def with_double_volume(bars: DataFrame) -> DataFrame:
     """Volume as DOUBLE, as the volume indicators and cleaning steps take it."""
     return bars.withColumn("volume", F.col("volume").cast("double"))
