@@ -25,6 +25,8 @@ from candlepath.llm.words import byte_hashes, slices, text_bytes
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Parts of texts whose ids are put together at a time.
 GATHER = 1 << 18
+#: Bytes of text encoded together; more would save some time and cost memory.
+TEXT_BYTES = 8 << 20
 #: Bytes that are, or may begin, white space other than a plain space.
 _ODD_SPACE = np.isin(np.arange(256), [*range(9, 14), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -233,7 +235,7 @@ class Encoder:
 def _round_trip(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
-        for batch in batches:
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, bounds = encoder.encode(batch.column("text"))
             tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
             decoded = [encoder.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
