@@ -23,14 +23,23 @@ from candlepath.llm.words import byte_hashes, slices, text_bytes
 
 #: White space as tokenizer patterns understand it, within a character class.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Parts of texts whose ids are put together at a time.
+#: An encoder holds the ids of known parts up to about this number.
+KNOWN_IDS = 2 << 20
+#: Pairs looked up, and parts of texts whose ids are put together, at a time.
 GATHER = 1 << 18
 #: Bytes of text encoded together; more would save some time and cost memory.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 #: Bytes that are, or may begin, white space other than a plain space.
 _ODD_SPACE = np.isin(np.arange(256), [*range(9, 14), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def _holds(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies: printable ones as they are, the rest from U+0100 on."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -71,11 +80,15 @@ class Encoder:
         keys = self.left * self.base + self.right
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
+        self._forget()
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) * self.base + right
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.order[at], -1)
+        ranks = np.empty(len(left), np.int32)
+        for a in range(0, len(left), GATHER):
+            keys = left[a : a + GATHER].astype(np.int64) * self.base + right[a : a + GATHER]
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            ranks[a : a + GATHER] = np.where(self.keys[at] == keys, self.order[at], -1)
+        return ranks
 
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in one array, and the bounds of each piece."""
@@ -84,10 +97,10 @@ class Encoder:
         ends = np.cumsum([len(p) for p in pieces])
         symbols = np.append(self.inner[data], np.int32(-1))
         symbols[ends - 1] = self.last[data[ends - 1]]
-        following = np.arange(1, n + 2)
+        following = np.arange(1, n + 2, dtype=np.int32)
         following[n] = n
         following[ends - 1] = n
-        previous = np.arange(-1, n)
+        previous = np.arange(-1, n, dtype=np.int32)
         previous[n] = n
         previous[np.append(0, ends[:-1])] = n
         lists: dict[int, list[np.ndarray]] = {}
@@ -186,43 +199,60 @@ class Encoder:
             text = text.lower() if text.isascii() else "".join(map(str.lower, text))
         return self.pattern.findall(text)
 
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        """Encode parts and keep their ids for later texts."""
+        ids, lengths = self._encode_parts(parts)
+        begins = len(self.known_ids) + np.cumsum(lengths) - lengths
+        hashes = np.concatenate([self.known, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.known = hashes[order]
+        self.begins = np.concatenate([self.begins, begins])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        self.known_ids = np.concatenate([self.known_ids, ids])
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.begins = self.lengths = np.zeros(0, np.int64)
+        self.known_ids = np.zeros(0, np.int32)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the bounds of each text's ids.
 
-        Every different part is encoded once; parts are told apart by 64-bit hashes.
+        A part that occurs again, also in a later call, isn't encoded again; parts are
+        told apart by 64-bit hashes.  Once KNOWN_IDS ids are held, they are dropped and
+        gathered anew.
         """
-        hashes, first_part, counts, held = [], [0], [np.zeros(1, np.int64)], []
+        if len(self.known_ids) > KNOWN_IDS:
+            self._forget()
+        found, first_part, counts, new, parts = [], [0], [np.zeros(1, np.int64)], self.known[:0], []
         for batch in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text"):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, bounds = self._cuts(data, offsets)
-            hashes.append(byte_hashes(data, starts, ends))
+            hashes = byte_hashes(data, starts, ends)
+            found.append(hashes)
             first_part.append(first_part[-1] + len(starts))
             counts.append(np.diff(bounds))
-            held.append((data.tobytes(), starts, ends))
+            unseen, at = np.unique(hashes, return_index=True)
+            fresh = ~(_holds(self.known, unseen) | _holds(new, unseen))
+            at = at[fresh]
+            order = np.argsort(np.concatenate([new, unseen[fresh]]), kind="stable")
+            text = data.tobytes()
+            parts += [text[x:y].decode() for x, y in zip(starts[at].tolist(), ends[at].tolist())]
+            new = np.concatenate([new, unseen[fresh]])[order]
+            parts = [parts[i] for i in order.tolist()]
+        if parts:
+            self._learn(new, parts)
         bounds = np.cumsum(np.concatenate(counts))
-        if not bounds[-1]:
-            return np.zeros(0, np.int32), bounds
-        hashes = np.concatenate(hashes)
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        del hashes
-        parts, order = [], np.argsort(first)
-        cuts = np.searchsorted(first[order], first_part)
-        for (data, starts, ends), before, a, b in zip(held, first_part, cuts, cuts[1:]):
-            at = first[order[a:b]] - before
-            parts += [data[x:y].decode() for x, y in zip(starts[at].tolist(), ends[at].tolist())]
-        del held
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order))
-        which = place[which]
-        ids, lengths = self._encode_parts(parts)
-        begin = np.cumsum(lengths) - lengths
-        ends = np.append(0, np.cumsum(lengths[which]))
-        flat = np.empty(ends[-1], np.int32)
-        for start in range(0, len(which), GATHER):
-            part = which[start : start + GATHER]
-            a, b = ends[start], ends[start + len(part)]
-            flat[a:b] = ids[np.repeat(begin[part] - ends[start : start + len(part)], lengths[part]) + np.arange(a, b)]
-        return flat, ends[bounds]
+        ends = np.zeros(bounds[-1] + 1, np.int64)
+        pieces = [np.zeros(0, np.int32)]
+        for hashes, start in zip(found, first_part):
+            for a in range(0, len(hashes), GATHER):
+                which = np.searchsorted(self.known, hashes[a : a + GATHER])
+                lengths = self.lengths[which]
+                stops = np.cumsum(lengths)
+                ends[start + a + 1 : start + a + 1 + len(which)] = stops + ends[start + a]
+                pieces.append(self.known_ids[np.repeat(self.begins[which] - stops + lengths, lengths) + np.arange(stops[-1])])
+        return np.concatenate(pieces), ends[bounds]
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens with a space between them where the file marks word ends; otherwise the text itself."""

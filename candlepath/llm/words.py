@@ -16,6 +16,8 @@ import pyarrow as pa
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 SLICE_BYTES = 4 << 20
+#: Spans are hashed in blocks of about so many bytes, since hashing takes many times their size.
+HASH_BYTES = 1 << 18
 
 _BYTE_STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -110,11 +112,18 @@ def word_places(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.nd
 
 
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """One hash for each span of bytes."""
+    """One hash for each span of bytes; the spans are in order and don't overlap."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
     if fold_case:
         values[65:91] = values[97:123]
-    return SpanHasher(values[data], _BYTE_STEP)(starts, ends)
+    found = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + HASH_BYTES, side="right")))
+        spans = SpanHasher(values[data[starts[a] : ends[b - 1]]], _BYTE_STEP)
+        found[a:b] = spans(starts[a:b] - starts[a], ends[a:b] - starts[a])
+        a = b
+    return found
 
 
 def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Words:
