@@ -12,6 +12,7 @@ import pytest
 from corpus import frame, passages
 from tokenizers import Tokenizer
 
+from candlepath.llm import bpe, words
 from candlepath.llm.bpe import Encoder, encode_documents
 from candlepath.llm.token_files import WaveletMatrix, read_documents, write_tokens
 from candlepath.llm.tokenized import tokenizer_file
@@ -33,6 +34,23 @@ def test_ids_and_text_equal_the_library(name):
         assert encoder.decode(ids) == library.decode(list(ids), skip_special_tokens=False)
 
 
+def test_known_parts_and_blocks_leave_ids_unchanged(monkeypatch):
+    """Ids stay the same when parts are known from earlier texts, when they were dropped, and when hashed in small blocks."""
+    pick = random.Random(2)
+    texts = [" ".join(pick.choices(["one", "two,", "three", "x" * 70, "é", ""], k=pick.randint(0, 30))) for _ in range(60)]
+    encoder = Encoder(tokenizer_file(FILES[1]))
+    want = [encoder.encode(pa.array([t]))[0].tolist() for t in texts]
+    monkeypatch.setattr(words, "HASH_BYTES", 16)
+    monkeypatch.setattr(bpe, "KNOWN_IDS", 20)
+    monkeypatch.setattr(bpe, "GATHER", 7)
+    library = Tokenizer.from_file(tokenizer_file(FILES[1]))
+    for start in range(0, 60, 9):
+        flat, bounds = encoder.encode(pa.array(texts[start : start + 9]))
+        found = [flat[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)]
+        assert found == want[start : start + 9]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts[start : start + 9]]
+
+
 def test_null_texts_have_no_ids(spark):
     found = encode_documents(frame(spark, [(1, None), (1, None), (None, "a")]), tokenizer_file(FILES[0])).collect()
     assert [len(r.ids) for r in found] == [0, 0, 1]
