@@ -1,9 +1,9 @@
 """Document scores from a small masked language model.
 
-A network sees two words on either side of a masked word and predicts it.  A
+A network sees two words on either side of a hidden word and predicts it.  A
 document's score is the sum of the log-probabilities of all its words, each
 predicted from both sides (pseudo-log-likelihood).  The network is trained where the
-text is: every part of the corpus trains a copy on masked words, the copies are
+text is: every part of the corpus trains a copy on all of its words, the copies are
 averaged by Spark, and the next share of the documents continues from the average.
 """
 
@@ -31,8 +31,10 @@ SYMBOLS = CLASSES**2
 SHARED = 512
 REACH = (-2, -1, 1, 2)
 HIDDEN = 24
-#: Share of words masked in training, documents trained on before each averaging, step size, words per step.
-MASKED, ROUNDS, STEP, BATCH = 0.15, 3, 0.1, 1024
+#: Shares of the documents, with an averaging after each; step size; words per step.
+ROUNDS, STEP, BATCH = 3, 0.1, 1024
+#: Words are scored in blocks of this size, which fit the processor's cache.
+SCORED = 4096
 #: Parameters travel in blocks of this size.
 BLOCK = 4096
 
@@ -79,9 +81,20 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary(own[order], rank[SHARED : SHARED + len(top)][order], rank[:SHARED], share / share.sum())
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts words of one class side by side, and each class found with its first and last place."""
+    group = (words // CLASSES).astype(np.uint8)
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
+    return order, [(c, a, b) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Shares of the exponentials in each row; overwrites ``x``."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x @ np.ones((x.shape[1], 1), np.float32)
+    return x
 
 
 class WindowNetwork:
@@ -113,15 +126,22 @@ class WindowNetwork:
             total += self.inputs[context[:, column]]
         return np.column_stack([np.tanh(total), np.ones(len(total), np.float32)])
 
+    def _member_scores(self, hidden: np.ndarray, spans: list[tuple[int, int, int]]) -> np.ndarray:
+        scores = np.empty((len(hidden), CLASSES), np.float32)
+        for c, a, b in spans:
+            np.dot(hidden[a:b], self.members[c].T, out=scores[a:b])
+        return scores
+
     def log_probability(self, context: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Log-probability of each word given its neighbours; over all symbols the probabilities sum to one."""
-        hidden, group = self.hidden(context), words // CLASSES
-        found = _log_softmax(hidden @ self.classes.T)[np.arange(len(words)), group]
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[c] : cuts[c + 1]]
-            found[rows] += _log_softmax(hidden[rows] @ self.members[c].T)[np.arange(len(rows)), words[rows] % CLASSES]
+        """Log-probability of each symbol given its neighbours; over all symbols the probabilities sum to one."""
+        order, spans = _by_class(words)
+        hidden, words, each = self.hidden(context[order]), words[order], np.arange(len(words))
+        found = np.zeros(len(words))
+        for scores, wanted in ((hidden @ self.classes.T, words // CLASSES), (self._member_scores(hidden, spans), words % CLASSES)):
+            scores -= scores.max(1, keepdims=True)
+            own = scores[each, wanted]
+            np.exp(scores, out=scores)
+            found[order] += own - np.log(scores @ np.ones(CLASSES, np.float32))
         return found
 
     def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> int:
@@ -130,61 +150,66 @@ class WindowNetwork:
         total = 0
         for context, words in batches:
             total += len(words)
-            hidden, group = self.hidden(context), words // CLASSES
-            error = np.exp(_log_softmax(hidden @ self.classes.T))
-            error[np.arange(len(words)), group] -= 1
+            order, spans = _by_class(words)
+            context, words, each = context[order], words[order], np.arange(len(words))
+            hidden = self.hidden(context)
+            error = _softmax(hidden @ self.classes.T)
+            error[each, words // CLASSES] -= 1
             back = error @ self.classes
-            self._move(self.classes, past[1], error.T @ hidden / len(words), slice(None))
-            order = np.argsort(group, kind="stable")
-            cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-            for c in np.flatnonzero(np.diff(cuts)):
-                rows = order[cuts[c] : cuts[c + 1]]
-                error = np.exp(_log_softmax(hidden[rows] @ self.members[c].T))
-                error[np.arange(len(rows)), words[rows] % CLASSES] -= 1
-                back[rows] += error @ self.members[c]
-                self._move(self.members, past[2], error.T @ hidden[rows] / len(rows), c)
-            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
-            seen = context.ravel()
-            order = np.argsort(seen, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(seen[order]) != 0))
-            sums = np.add.reduceat(back[order // context.shape[1]], first) / np.diff(np.append(first, len(order)))[:, None]
-            used = seen[order[first]]
-            past[0][used] += (sums**2).mean(1, keepdims=True)
+            self._move(self.classes, past[1], error.T @ hidden / len(words))
+            error = _softmax(self._member_scores(hidden, spans))
+            error[each, words % CLASSES] -= 1
+            gradient, inner = np.zeros_like(self.members), np.empty_like(back)
+            for c, a, b in spans:
+                np.dot(error[a:b], self.members[c], out=inner[a:b])
+                np.dot(error[a:b].T, hidden[a:b], out=gradient[c])
+            rows = np.bincount(words // CLASSES, minlength=CLASSES).astype(np.float32)
+            self._move(self.members, past[2], gradient / np.maximum(rows, 1)[:, None, None])
+            back = (back + inner)[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            times = np.bincount(context.ravel(), minlength=len(self.inputs))
+            used = np.flatnonzero(times)
+            place = np.zeros(len(times), np.int64)
+            place[used] = np.arange(len(used)) * HIDDEN
+            cells = place[context][:, :, None] + np.arange(HIDDEN)
+            sums = np.bincount(cells.ravel(), np.broadcast_to(back[:, None], cells.shape).ravel()).reshape(-1, HIDDEN)
+            sums = (sums / times[used, None]).astype(np.float32)
+            past[0][used] += np.einsum("ij,ij->i", sums, sums)[:, None] / HIDDEN
             self.inputs[used] -= STEP * sums / np.sqrt(past[0][used])
         return total
 
-    def _move(self, values: np.ndarray, past: np.ndarray, gradient: np.ndarray, at: slice | int) -> None:
-        past[at] += gradient**2
-        values[at] -= STEP * gradient / np.sqrt(past[at])
+    def _move(self, values: np.ndarray, past: np.ndarray, gradient: np.ndarray) -> None:
+        past += gradient**2
+        values -= STEP * gradient / np.sqrt(past)
 
 
-def contexts(symbols: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Input rows of the neighbours of chosen words; beyond the ends of a text there is an empty symbol."""
+def contexts(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Input rows of the neighbours of every word; beyond the ends of a text there is an empty symbol."""
     gap = max(map(abs, REACH))
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     place = np.arange(len(symbols)) + gap * (doc + 1)
-    padded = np.full(len(symbols) + gap * (len(bounds) + 1), SYMBOLS)
+    padded = np.full(len(symbols) + gap * (len(bounds) + 1), SYMBOLS, np.uint16)
     padded[place] = symbols
-    return np.stack([padded[place[chosen] + r] + i * (SYMBOLS + 1) for i, r in enumerate(REACH)], axis=1)
+    return np.stack([padded[place + r] + np.uint16(i * (SYMBOLS + 1)) for i, r in enumerate(REACH)], axis=1)
 
 
-def _masked(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def training_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every word of column ``text`` once with its neighbours, shuffled within slices of the column."""
     random = np.random.default_rng(11)
     for batch in slices(batches, "text"):
         words = find_words(batch.column("text"), fold_case=True)
         symbols = vocabulary.of(words.hashes)
-        chosen = np.flatnonzero(random.random(len(symbols)) < MASKED)
-        random.shuffle(chosen)
-        context = contexts(symbols, words.bounds, chosen)
-        for start in range(0, len(chosen), BATCH):
-            yield context[start : start + BATCH], symbols[chosen[start : start + BATCH]]
+        context = contexts(symbols, words.bounds)
+        order = random.permutation(len(symbols))
+        for start in range(0, len(order), BATCH):
+            chosen = order[start : start + BATCH]
+            yield context[chosen], symbols[chosen]
 
 
 def _train(shared: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, values = shared.value
         network = WindowNetwork(vocabulary.share).load(values)
-        total = network.train(_masked(batches, vocabulary))
+        total = network.train(training_batches(batches, vocabulary))
         if total:
             values = network.parameters()
             blocks = [values[i : i + BLOCK] for i in range(0, len(values), BLOCK)]
@@ -194,7 +219,7 @@ def _train(shared: Broadcast):
 
 
 def train_network(texts: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
-    """Train on all rows of column ``text``, each once, in ROUNDS shares."""
+    """Train on every word of column ``text`` once, in ROUNDS shares of the rows."""
     vocabulary = learn_vocabulary(texts)
     network = WindowNetwork(vocabulary.share)
     for number in range(ROUNDS):
@@ -222,9 +247,10 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
             words = find_words(batch.column("text"), fold_case=True)
             symbols = vocabulary.of(words.hashes)
             sums = np.zeros(len(symbols) + 1)
-            for start in range(0, len(symbols), 1 << 15):
-                chosen = np.arange(start, min(start + (1 << 15), len(symbols)))
-                sums[chosen + 1] = network.log_probability(contexts(symbols, words.bounds, chosen), symbols[chosen])
+            context = contexts(symbols, words.bounds)
+            for start in range(0, len(symbols), SCORED):
+                part = slice(start, start + SCORED)
+                sums[1:][part] = network.log_probability(context[part], symbols[part])
             sums = np.cumsum(sums)[words.bounds]
             count = np.diff(words.bounds)
             total = np.where(count > 0, np.diff(sums), 0.0)

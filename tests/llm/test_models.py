@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from corpus import frame
 
 from candlepath.llm.language_id import identify_language, language_profiles
-from candlepath.llm.masked_lm import SYMBOLS, WindowNetwork, score_documents, train_network
+from candlepath.llm.masked_lm import SYMBOLS, WindowNetwork, learn_vocabulary, score_documents, train_network, training_batches
 from candlepath.llm.quality import fit_quality, score_quality
 
 
@@ -50,3 +51,11 @@ def test_neighbours_make_words_likelier(spark):
     assert trained[900].log_likelihood == 0 and trained[900].score is None and trained[901].n_words == 0
     context = np.tile([1, SYMBOLS + 5, 2 * (SYMBOLS + 1) + SYMBOLS, 3 * (SYMBOLS + 1)], (SYMBOLS, 1))
     assert abs(np.exp(network.log_probability(context, np.arange(SYMBOLS))).sum() - 1) < 1e-4
+
+
+def test_every_word_is_trained_on_once(spark):
+    texts = ["a b c a", None, "", "b " * 3000, "d"]
+    vocabulary = learn_vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"))
+    batches = list(training_batches(iter([pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])]), vocabulary))
+    assert sorted(np.bincount(np.concatenate([words for _, words in batches])).tolist())[-4:] == [1, 1, 2, 3001]
+    assert all(len(context) == len(words) for context, words in batches)
