@@ -5,12 +5,17 @@ document's score is the sum of the log-probabilities of all its words, each
 predicted from both sides (pseudo-log-likelihood).  The network is trained where the
 text is: every part of the corpus trains a copy on all of its words, the copies are
 averaged by Spark, and the next share of the documents continues from the average.
+
+The network tells a fixed number of symbols apart.  The most frequent words have one
+each and the others share some.  A table of all words' counts, which grows with the
+corpus, divides the probability of a shared symbol among its words, so every word has
+a probability of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +25,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlepath.llm.tables import keyed_rows
+from candlepath.llm.tables import broadcast_if_small, keyed_rows
 from candlepath.llm.words import find_words, slices
-from candlepath.session import read_table
+from candlepath.session import materialize, read_table
 
 #: Words are predicted in two steps, first one of CLASSES classes and then one of its CLASSES members.
 CLASSES = 64
@@ -35,18 +40,26 @@ HIDDEN = 24
 ROUNDS, STEP, BATCH = 3, 0.1, 1024
 #: Words are scored in blocks of this size, which fit the processor's cache.
 SCORED = 4096
+#: A word that the corpus doesn't hold counts as so many.
+UNSEEN = 0.5
 #: Parameters travel in blocks of this size.
 BLOCK = 4096
 
 
 @dataclass
 class Vocabulary:
-    """Symbols of words by their hash, in descending order of frequency, and the frequency of each symbol."""
+    """Symbols of words by their hash, in descending order of frequency, and the frequency of each symbol.
+
+    ``unseen`` is the log-share of an unseen word in each symbol, 0 for symbols of one
+    word; ``counts`` is the table of all words (``word``, ``n``), which stays in Spark.
+    """
 
     hashes: np.ndarray
     symbols: np.ndarray
     shared: np.ndarray
     share: np.ndarray
+    unseen: np.ndarray
+    counts: DataFrame | None = None
 
     def of(self, words: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -63,22 +76,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     """Count all words of column ``text``; the most frequent get symbols of their own."""
-    counts = texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
+    counts = texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = materialize(counts, texts.sparkSession, "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS - SHARED).collect()
     # a long reads as an unsigned number modulo a power of two just as well
     rest = counts.groupBy(F.expr(f"word & {SHARED - 1}").alias("part")).agg(F.sum("n").alias("n")).collect()
-    counts.unpersist()
     own = np.array([r["word"] for r in top], np.int64).view(np.uint64)
     seen = np.zeros(SYMBOLS)
     for r in rest:
         seen[r["part"]] = r["n"]
     np.subtract.at(seen, (own % np.uint64(SHARED)).astype(int), [r["n"] for r in top])
+    seen[:SHARED] += UNSEEN
+    unseen = np.zeros(SYMBOLS)
+    unseen[:SHARED] = np.log(UNSEEN / seen[:SHARED])
     seen[SHARED : SHARED + len(top)] = [r["n"] for r in top]
     rank = np.empty(SYMBOLS, np.int64)
-    rank[np.argsort(-seen, kind="stable")] = np.arange(SYMBOLS)
+    by_count = np.argsort(-seen, kind="stable")
+    rank[by_count] = np.arange(SYMBOLS)
     order = np.argsort(own)
-    share = np.sort(seen)[::-1] + 0.5
-    return Vocabulary(own[order], rank[SHARED : SHARED + len(top)][order], rank[:SHARED], share / share.sum())
+    share = np.maximum(seen[by_count], UNSEEN)
+    return Vocabulary(own[order], rank[SHARED : SHARED + len(top)][order], rank[:SHARED], share / share.sum(), unseen[by_count], counts)
 
 
 def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -223,7 +240,7 @@ def train_network(texts: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     vocabulary = learn_vocabulary(texts)
     network = WindowNetwork(vocabulary.share)
     for number in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network.parameters()))
+        shared = texts.sparkSession.sparkContext.broadcast((replace(vocabulary, counts=None), network.parameters()))
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
         trained = part.mapInArrow(_train(shared), "block int, words double, values array<float>")
         mean = trained.groupBy("block").agg(Summarizer.mean(array_to_vector("values"), F.col("words")).alias("mean")).collect()
@@ -232,6 +249,20 @@ def train_network(texts: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     return vocabulary, network
 
 
+def _shared_words(shared: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value[0]
+        for batch in slices(batches, "text"):
+            words = find_words(batch.column("text"), fold_case=True)
+            found = np.flatnonzero(vocabulary.unseen[vocabulary.of(words.hashes)])
+            doc = words.doc_of()[found]
+            keys = [batch.column(k).take(pa.array(doc)) for k in ("k1", "k2")]
+            first = np.diff(doc, prepend=-1) != 0
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(words.hashes[found].view(np.int64)), pa.array(first)], names=["k1", "k2", "word", "first"])
+
+    return run
+
+
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pseudo-log-likelihood of every text.
 
@@ -239,7 +270,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     ``log_likelihood`` (the sum over all words) and ``score`` (the mean).  Texts that
     are NULL or hold no words have a likelihood of 0 and no score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    shared = docs.sparkSession.sparkContext.broadcast((replace(vocabulary, counts=None), network))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network = shared.value
@@ -250,14 +281,20 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
             context = contexts(symbols, words.bounds)
             for start in range(0, len(symbols), SCORED):
                 part = slice(start, start + SCORED)
-                sums[1:][part] = network.log_probability(context[part], symbols[part])
+                sums[1:][part] = network.log_probability(context[part], symbols[part]) + vocabulary.unseen[symbols[part]]
             sums = np.cumsum(sums)[words.bounds]
             count = np.diff(words.bounds)
             total = np.where(count > 0, np.diff(sums), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(count), pa.array(total)], names=["row", "n_words", "log_likelihood"])
-
-    rows = keyed_rows(docs, id_col, text_col).select("row", "text")
-    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_words long, log_likelihood double")
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "k1", "k2")), pa.array(count), pa.array(total)], names=["row", "k1", "k2", "n_words", "total"])
+
+    rows = keyed_rows(docs, id_col, text_col)
+    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, k1 long, k2 long, n_words long, total double")
+    # so far every word that shares its symbol counts as unseen; seen ones gain by their counts
+    words = rows.select("k1", "k2", "text").mapInArrow(_shared_words(shared), "k1 long, k2 long, word long, first boolean")
+    gain = F.coalesce(F.log(F.col("n") / UNSEEN), F.lit(0.0))
+    # rows with equal keys have equal texts, and each of them adds the whole gain
+    gains = words.join(broadcast_if_small(vocabulary.counts), "word", "left").groupBy("k1", "k2").agg((F.sum(gain) / F.count_if("first")).alias("gain"))
+    scored = scored.join(gains, ["k1", "k2"], "left").select("row", "n_words", (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("score", F.expr("try_divide(log_likelihood, n_words)"))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from corpus import frame
 
 from candlepath.llm.language_id import identify_language, language_profiles
-from candlepath.llm.masked_lm import SYMBOLS, WindowNetwork, learn_vocabulary, score_documents, train_network, training_batches
+from candlepath.llm.masked_lm import SHARED, SYMBOLS, WindowNetwork, learn_vocabulary, score_documents, train_network, training_batches
 from candlepath.llm.quality import fit_quality, score_quality
 
 
@@ -59,3 +59,14 @@ def test_every_word_is_trained_on_once(spark):
     batches = list(training_batches(iter([pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])]), vocabulary))
     assert sorted(np.bincount(np.concatenate([words for _, words in batches])).tolist())[-4:] == [1, 1, 2, 3001]
     assert all(len(context) == len(words) for context, words in batches)
+
+
+def test_rare_words_have_their_own_probability(spark):
+    counts = {f"often{i}": 9 for i in range(SYMBOLS)} | {f"rare{i}": 1 + i % 4 for i in range(2000)}
+    vocabulary = learn_vocabulary(spark.createDataFrame([(f"{w} " * n,) for w, n in counts.items()], "text string"))
+    asked = ["often1", *(f"rare{i}" for i in range(8)), "never", "rare3 never rare3", "rare3 never rare3"]
+    docs = frame(spark, [(min(i, 10), t) for i, t in enumerate(asked)])
+    found = score_documents(docs, vocabulary, WindowNetwork(vocabulary.share)).collect()
+    total = sum(counts.values()) + SHARED / 2
+    want = sorted((min(i, 10), sum(np.log(counts.get(w, 0.5) / total) for w in t.split())) for i, t in enumerate(asked))
+    assert np.allclose(sorted((r.row.doc_id, r.log_likelihood) for r in found), want, atol=1e-3)
