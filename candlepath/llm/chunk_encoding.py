@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlepath.llm.bpe import SPACE
 from candlepath.llm.tokenized import tokenizer_file
 from candlepath.llm.words import slices
 from candlepath.session import read_table
@@ -47,41 +48,36 @@ def _token_bytes(ranks: str) -> dict[int, bytes]:
     return {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
 
 
-def _class_of(kind: str) -> str:
-    """The characters of a kind as ranges, by the encoding library's own Unicode tables, which may be older than Python's."""
-    finder = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    found = np.frombuffer(finder.decode_bytes(finder.encode_ordinary(every)).decode().encode("utf-32-le"), np.uint32)
-    cuts = np.flatnonzero(np.diff(found) > 1)
-    return "".join(rf"\U{a:08x}-\U{b:08x}" for a, b in zip(found[np.append(0, cuts + 1)], found[np.append(cuts, -1)]))
-
-
 @cache
-def _pre_tokens() -> tuple[regex.Pattern, regex.Pattern]:
-    """The split pattern, and a pattern for one white-space character."""
-    letter, number, space = map(_class_of, (r"\p{L}", r"\p{N}", r"\s"))
-    pattern = PATTERN.replace(r"(?!\S)", f"(?![^{space}])").replace(r"[^\s", f"[^{space}").replace(r"\s+", f"[{space}]+")
-    pattern = pattern.replace(r" ?\p{L}+", f" ?[{letter}]+").replace(r" ?\p{N}+", f" ?[{number}]+")
-    return regex.compile(pattern.replace(r"\p{L}", letter).replace(r"\p{N}", number)), regex.compile(f"[{space}]")
+def _splitter() -> tuple[regex.Pattern, set[str]]:
+    """The split pattern, and letters and numbers that the encoding library's Unicode tables don't know yet."""
+    pattern = PATTERN.replace(r"(?!\S)", f"(?![^{SPACE}])").replace(r"[^\s", f"[^{SPACE}").replace(r"\s+", f"[{SPACE}]+")
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    known = tiktoken.Encoding("known", pat_str=r"[\p{L}\p{N}]", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    return regex.compile(pattern), set(regex.findall(r"[\p{L}\p{N}]", every)) - set(known.decode(known.encode_ordinary(every)))
 
 
-def _ends(text: str) -> list[int]:
-    """Where pre-tokens end, except after white space, whose split depends on what follows."""
-    pattern, space = _pre_tokens()
-    return [m.end() for m in pattern.finditer(text) if not space.match(text, m.end() - 1)]
+def _pre_token_ends(text: str) -> np.ndarray:
+    pattern, newer = _splitter()
+    for letter in newer.intersection(text):
+        text = text.replace(letter, "!")  # neither letter nor number for the library
+    return np.cumsum(list(map(len, pattern.findall(text))))
 
 
 def _mark_ends(chunk: int, overlap: int):
-    """Add the ends of pre-tokens at the start of every chunk, and those that the next chunk may share."""
+    """Add the ends of pre-tokens at the start of every chunk, and those that the next chunk may share.
+
+    Ends after white space don't count, as its split depends on what follows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             head, tail = [], []
             for text in batch.column("chunk").to_pylist():
-                ends = _ends(text)
-                whole = len(text) < chunk + overlap  # nothing follows it
-                head.append([e for e in ends if e <= overlap])
-                tail.append([e - chunk for e in ends if chunk < e <= len(text) - (0 if whole else CUT_OFF)])
+                ends = _pre_token_ends(text)
+                last = len(text) - (CUT_OFF if len(text) == chunk + overlap else 0)  # a shorter chunk ends with its text
+                head.append([e for e in ends[ends <= overlap].tolist() if not text[e - 1].isspace()])
+                tail.append([e - chunk for e in ends[(ends > chunk) & (ends <= last)].tolist() if not text[e - 1].isspace()])
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(head, kind), pa.array(tail, kind)], names=["key", "no", "chunk", "head", "tail"])
 
@@ -109,41 +105,44 @@ def stitched_pieces(texts: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP
     return pieces.select("key", F.col("piece").alias("no"), F.array_join("parts.own", "").alias("text"))
 
 
-def _encode(ranks: str, kept: list[str]):
+def _join_bytes(ranks: str, ids: pa.ListArray) -> pa.Array:
+    """The bytes of each row's tokens, one row at a time, since numbers take far more memory as Python objects."""
+    token = _token_bytes(ranks).__getitem__
+    return pa.array([b"".join(map(token, row.values.to_numpy().tolist())) for row in ids], pa.binary())
+
+
+def _encode(ranks: str, kept: list[str], decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
         for batch in slices(batches, "text"):
-            ids = [encoding.encode_to_numpy(text or "", disallowed_special=()) for text in batch.column("text").to_pylist()]
-            bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.ListArray.from_arrays(bounds, flat)], names=[*kept, "ids"])
+            found = [encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()) for text in batch.column("text")]
+            bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32))
+            decoded = {"decoded": _join_bytes(ranks, ids)} if decode else {}
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in kept} | {"ids": ids} | decoded)
 
     return run
 
 
 def _decode(ranks: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _token_bytes(ranks).__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, ids)) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _join_bytes(ranks, batch.column("ids"))], names=[*batch.schema.names, "decoded"])
 
     return run
 
 
-def _schema(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-
-
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``decoded``, the bytes that a column ``ids`` stands for; they may end within a character."""
-    return encoded.mapInArrow(_decode(ranks), f"{_schema(encoded)}, decoded binary")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
+    return encoded.mapInArrow(_decode(ranks), f"{columns}, decoded binary")
 
 
 def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """Encode every text by a rank file: ``row`` (a struct of the other columns) and ``ids``.
+    """Encode every text by a rank file, and decode the ids again.
 
-    ``ranks`` is the path of the file on every executor.  NULL and empty texts have no
+    ``ranks`` is the path of the file on every executor.  Returns ``row`` (a struct of
+    the other columns), ``ids`` and ``decoded`` (bytes).  NULL and empty texts have no
     ids.  Repeated rows stay, and long texts that occur more than once are encoded
     once.  An empty table gives an empty result.
     """
@@ -151,18 +150,18 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text", chunk: int
     rows = docs.select(others, F.col(f"`{text_col}`").alias("text"))
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
     row = f"row {rows.schema['row'].dataType.simpleString()}"
-    short = rows.where(~is_long).mapInArrow(_encode(ranks, ["row"]), f"{row}, ids array<int>")
+    short = rows.where(~is_long).mapInArrow(_encode(ranks, ["row"], decode=True), f"{row}, ids array<int>, decoded binary")
     long = rows.where(is_long).withColumn("key", F.sha2("text", 256))
     pieces = stitched_pieces(long.select("key", "text"), chunk, overlap)
-    ids = pieces.mapInArrow(_encode(ranks, ["key", "no"]), "key string, no long, ids array<int>")
+    ids = pieces.mapInArrow(_encode(ranks, ["key", "no"], decode=False), "key string, no long, ids array<int>")
     ids = ids.groupBy("key").agg(F.flatten(F.array_sort(F.collect_list(F.struct("no", "ids")))["ids"]).alias("ids"))
-    return short.unionByName(long.select("row", "key").join(ids, "key").select("row", "ids"))
+    return short.unionByName(decode_ids(long.select("row", "key").join(ids, "key").select("row", "ids"), ranks))
 
 
 def multilingual_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document by the multilingual ranks, with digests of its ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = decode_ids(encode_texts(read_table(spark, root, "documents"), ranks), ranks)
+    encoded = encode_texts(read_table(spark, root, "documents"), ranks)
     return encoded.select(
         "row.doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

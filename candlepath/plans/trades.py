@@ -6,6 +6,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -18,9 +19,11 @@ from candlepath.operators.series import HOURLY
 from candlepath.plans.daily import current_bars
 from candlepath.plans.sqltext import CURRENT_BARS, full, gains, rsi
 from candlepath.session import materialize, read_table, run_dir
-from candlepath.streaming.trade_bars import LATENESS
+from candlepath.streaming import trade_bars as tb
 
 BAR_COLUMNS = ("instrument_id", "bar_ts", "open", "high", "low", "close", "volume", "trades")
+#: The last day of arrival that the first run of the restarted stream reads.
+STOP_AFTER = dt.date(2025, 6, 23)
 CLEAN_COLUMNS = ("trade_id", "instrument_id", "symbol", "venue", "ts", "received_at", "price", "size",
                  "side", "trade_date")
 
@@ -62,15 +65,14 @@ def trade_feed_quality(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Valid trades per instrument and hour that arrive too late for the hourly-bar stream, and their size.
 
-    Lateness is judged for each trade by its own times, so the counts are the
-    same however the feed is cut into batches, and add up with the stream's
-    bars to all valid trades.
+    The feed is read as a stream that keeps the counts in its state.  Lateness is
+    judged for each trade by its own times, so the counts are the same however the
+    feed is cut into batches, and add up with the stream's bars to all valid trades.
     """
-    trades = _trades(spark, root)
-    late = trades.where(rs.valid_trade(trades) & (F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATENESS}")))
-    hour = rs.start_of("hour", F.col("ts")).alias("bar_ts")
-    return late.select("trade_id", "instrument_id", hour, "size").dropDuplicates(["trade_id"]).groupBy("instrument_id", "bar_ts").agg(
-        F.count("*").alias("late_trades"), F.sum("size").alias("late_volume"))
+    base = run_dir(spark, "late_trade_stream")
+    checkpoint = os.path.join(base, "checkpoint")
+    tb.run_to_end(tb.late_trades_stream(tb.read_feed(spark, os.path.join(root, "trades.parquet"))), os.path.join(base, "none"), checkpoint)
+    return tb.late_trades(spark, checkpoint)
 
 
 def reconcile_trade_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -216,15 +218,37 @@ WHERE {_VALID.replace("instrument_id IS NOT NULL", "t.instrument_id IS NOT NULL"
 
 def stream_trade_bars(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bars kept by a streaming job over the feed, as they stand once it has all arrived."""
-    from candlepath.streaming import trade_bars as tb
-
     base = run_dir(spark, "trade_bar_stream")
-    source = os.path.join(root, "trades.parquet")
     sink, checkpoint = os.path.join(base, "bars"), os.path.join(base, "checkpoint")
-    tb.run_hourly_bars(spark, source, sink, checkpoint)
-    return tb.final_bars(spark, _trades(spark, root), sink)
+    tb.run_hourly_bars(spark, os.path.join(root, "trades.parquet"), sink, checkpoint)
+    return tb.final_bars(spark, sink, checkpoint)
+
+
+def stream_trade_bars_checkpoint(spark: SparkSession, root: str, stop_after: dt.date = STOP_AFTER) -> DataFrame:
+    """Stop the hourly-bar stream after a day's batch, continue from its checkpoint, and show which run wrote each bar.
+
+    The feed comes in one batch per day of arrival.  ``batch_date`` is the day whose
+    batch closed a bar, NULL for bars that are still open when the feed ends.
+    """
+    feed = _trades(spark, root)
+    # One row per day: bounded by the calendar.
+    days = sorted(r[0] for r in feed.select(F.to_date("received_at")).distinct().collect())
+    base = run_dir(spark, "trade_bar_restart")
+    tb.run_daily_batches(spark, feed, [d for d in days if d <= stop_after], base, run=1)
+    tb.run_daily_batches(spark, feed, [d for d in days if d > stop_after], base, run=2)
+    written = tb.emitted_bars(spark, os.path.join(base, "bars"))
+    still_open = tb.open_bars(spark, os.path.join(base, "checkpoint"))
+    return written.select(*BAR_COLUMNS, F.to_date("arrived").alias("batch_date"), (F.col("run") == 2).alias("after_restart")).unionByName(
+        still_open.select("*", F.lit(None).cast("date").alias("batch_date"), F.lit(True).alias("after_restart")))
 
 
 STREAM_TRADE_BARS_SQL = RESAMPLE_TRADES_HOURLY_SQL.replace(
     "FROM t WHERE", "FROM t WHERE received_at <= ts + INTERVAL 1 HOUR AND").replace(
     "any_value(conditions) AS conditions", "any_value(conditions) AS conditions, any_value(received_at) AS received_at")
+
+STREAM_TRADE_BARS_CHECKPOINT_SQL = f"""
+WITH b AS ({STREAM_TRADE_BARS_SQL}),
+d AS (SELECT received_at::DATE AS day, max(received_at) AS latest FROM trades GROUP BY received_at::DATE),
+e AS (SELECT b.*, (SELECT min(day) FROM d WHERE latest >= bar_ts + INTERVAL 2 HOUR) AS batch_date FROM b)
+SELECT *, batch_date IS NULL OR batch_date > DATE '{STOP_AFTER}' AS after_restart FROM e
+"""

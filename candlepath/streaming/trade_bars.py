@@ -1,93 +1,200 @@
 """Hourly bars maintained from the trade feed read as a stream.
 
-A trade counts when it is valid and arrives at most ``lateness`` after its
-exchange time (``received_at - ts``); that rule is applied to each row, so
-the result does not depend on how the feed is cut into batches.  The
-watermark trails the latest exchange time by the lateness plus a margin
-for prints received slightly before their exchange time, so no counted
-trade is ever behind it.  Repeated deliveries are dropped with state keyed
-by trade_id, kept until the watermark passes the trade's time.  Bars are
-emitted in append mode: a bar is written once, when the watermark passes
-its hour end, and never changes afterwards.
+A trade counts when it is valid and arrives at most ``LATENESS`` after its exchange
+time.  The stream's clock is arrival: a bar is final once any message has arrived
+that is later than its hour's end plus the lateness, since no later message can still
+count for it.  So a trade stamped far ahead only opens a bar of its own, and closes
+no other.
+
+Each bar is a few running values in keyed state with a timer; it is written when the
+timer fires and never changes afterwards.  Repeated deliveries are dropped with state
+keyed by trade.  Bars that are still open can be read from the checkpoint.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlepath.operators import resample as rs
 
 LATENESS = "1 hour"
-# The lateness plus one hour for prints received slightly before their exchange time.
-WATERMARK_DELAY = "2 hours"
-BAR_SCHEMA = ("instrument_id BIGINT, bar_ts TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
-              "volume DOUBLE, trades BIGINT")
+HOUR_MS = 3_600_000
+#: Spark drops messages that are no later than its watermark, which therefore trails the
+#: latest arrival, so that messages of one moment may come in two batches.
+TRAIL_MS = 1_000
 BAR_COLUMNS = ("instrument_id", "bar_ts", "open", "high", "low", "close", "volume", "trades")
+VALUES = "open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, trades BIGINT"
+STATE = f"{VALUES}, first_us BIGINT, first_id BIGINT, last_us BIGINT, last_id BIGINT"
+LATE_STATE = "late_trades BIGINT, late_volume DOUBLE"
+EMITTED = f"instrument_id BIGINT, hour BIGINT, {VALUES}, arrived_ms BIGINT"
+
+
+def epoch(unit: str, ts: Column) -> Column:
+    """Whole units since 1970 of a timestamp without a zone, whatever the session's zone is."""
+    return F.timestamp_diff(unit, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
+
+
+def instant(ts: Column) -> Column:
+    """A timestamp without a zone as one that event time accepts."""
+    return F.timestamp_micros(epoch("MICROSECOND", ts))
+
+
+def latest_arrival(trades: DataFrame, lateness: str = LATENESS) -> Column:
+    """When a valid trade may arrive at the latest to count; NULL for others."""
+    return F.when(rs.valid_trade(trades), instant(F.col("ts") + F.expr(f"INTERVAL {lateness}")))
 
 
 def counted(trades: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Valid trades that arrived within the allowed lateness of their exchange time."""
-    on_time = F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}")
-    return trades.where(rs.valid_trade(trades) & on_time)
-
-
-def hourly_bars_stream(trades: DataFrame, lateness: str = LATENESS, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """A streaming DataFrame of final hourly bars (append mode)."""
-    # Event time must be a session-zone timestamp; with the session zone at
-    # UTC (as the jobs expect) its hours are the exchange-time clock hours.
-    rows = counted(trades, lateness).select(
-        "trade_id", "instrument_id", F.col("ts").cast("timestamp").alias("event_ts"), "price", "size")
-    rows = rows.withWatermark("event_ts", delay).dropDuplicates(["trade_id", "event_ts"])
-    order = F.struct(F.col("event_ts"), F.col("trade_id"))
-    bars = rows.groupBy("instrument_id", F.window("event_ts", "1 hour").alias("w")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("size").alias("volume"),
-        F.count(F.lit(1)).alias("trades"),
-    )
-    return bars.select("instrument_id", F.col("w.start").cast("timestamp_ntz").alias("bar_ts"),
-                       *BAR_COLUMNS[2:])
+    return trades.where(instant(F.col("received_at")) <= latest_arrival(trades, lateness))
 
 
-def run_hourly_bars(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
-    """Process everything now available in ``source`` and stop; restartable from ``checkpoint``."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+def _bar(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add trades to the values of their instrument and hour, or write them when the timer fires."""
+    if state.hasTimedOut:
+        values = state.get[:6]
+        arrived = state.getCurrentWatermarkMs() + TRAIL_MS
+        state.remove()
+        yield pd.DataFrame([(*key, *values, arrived)], columns=["instrument_id", "hour", "open", "high", "low", "close", "volume", "trades", "arrived_ms"])
+        return
+    bar = list(state.get) if state.exists else None
+    for trades in batches:
+        trades = trades.sort_values(["ts_us", "trade_id"])
+        price, size, us, ids = (trades[c].tolist() for c in ("price", "size", "ts_us", "trade_id"))
+        new = [price[0], max(price), min(price), price[-1], sum(size), len(size), us[0], ids[0], us[-1], ids[-1]]
+        if bar is None:
+            bar = new
+            continue
+        if new[6:8] < bar[6:8]:
+            bar[0], bar[6:8] = new[0], new[6:8]
+        if new[8:] > bar[8:]:
+            bar[3], bar[8:] = new[3], new[8:]
+        bar[1], bar[2] = max(bar[1], new[1]), min(bar[2], new[2])
+        bar[4], bar[5] = bar[4] + new[4], bar[5] + new[5]
+    state.update(tuple(bar))
+    closes = (int(key[1]) + 2) * HOUR_MS  # the hour's end plus the lateness
+    state.setTimeoutTimestamp(max(closes - TRAIL_MS - 1, state.getCurrentWatermarkMs() + 1))
+
+
+def _arrivals(trades: DataFrame) -> DataFrame:
+    """The feed with its clock, which runs by the arrival of every message, whether it counts or not."""
+    return trades.withColumn("arrived", instant(F.col("received_at"))).withWatermark("arrived", f"{TRAIL_MS} milliseconds")
+
+
+def _by_hour(trades: DataFrame) -> GroupedData:
+    """Each trade once, grouped by instrument and hour."""
+    rows = trades.select(
+        "trade_id", "instrument_id", "arrived", "price", "size",
+        epoch("MICROSECOND", F.col("ts")).alias("ts_us"), epoch("HOUR", rs.start_of("hour", F.col("ts"))).alias("hour"))
+    return rows.dropDuplicatesWithinWatermark(["trade_id"]).groupBy("instrument_id", "hour")
+
+
+def hourly_bars_stream(trades: DataFrame) -> DataFrame:
+    """A streaming DataFrame of final hourly bars, with the latest arrival when each was written."""
+    arrivals = _arrivals(trades)
+    # Compared with the clock's own column, since Spark applies other filters before it reads the clock.
+    on_time = arrivals.where(F.col("arrived") <= latest_arrival(arrivals))
+    return _by_hour(on_time).applyInPandasWithState(_bar, EMITTED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count trades in the state of their instrument and hour; nothing is written."""
+    number, volume = state.get if state.exists else (0, 0.0)
+    for trades in batches:
+        number, volume = number + len(trades), volume + float(trades["size"].sum())
+    state.update((number, volume))
+    yield from ()
+
+
+def late_trades_stream(trades: DataFrame) -> DataFrame:
+    """A stream that keeps counts of the valid trades that arrive too late, per instrument and hour, in its state."""
+    arrivals = _arrivals(trades)
+    late = _by_hour(arrivals.where(F.col("arrived") > latest_arrival(arrivals)))
+    return late.applyInPandasWithState(_late, "hour BIGINT", LATE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def read_feed(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """A folder of trade files, or a single file, as a stream."""
+    found = spark.read.parquet(source)
+    reader = spark.readStream.schema(found.schema)
     # A source that is one file is read as its folder, filtered to that file's name.
-    if [f.rsplit("/", 1)[1] for f in spark.read.parquet(source).inputFiles()] == [source.rsplit("/", 1)[1]]:
-        folder, name = source.rsplit("/", 1)
+    if [f.rsplit("/", 1)[1] for f in found.inputFiles()] == [source.rsplit("/", 1)[1]]:
+        source, name = source.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
-        source = folder
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = hourly_bars_stream(reader.parquet(source))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source)
+
+
+def run_to_end(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Process everything that is now available and stop; another run continues from ``checkpoint``."""
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", sink)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def final_bars(spark: SparkSession, source_trades: DataFrame, sink: str) -> DataFrame:
-    """The bars once the whole feed has arrived: those emitted, plus the hours still open.
+def run_hourly_bars(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None, run: int = 1) -> None:
+    """Add the bars that are final by now to ``sink``, marked with the number of this run."""
+    bars = hourly_bars_stream(read_feed(spark, source, max_files_per_trigger))
+    run_to_end(bars.withColumn("run", F.lit(run)), sink, checkpoint)
+
+
+def run_daily_batches(spark: SparkSession, trades: DataFrame, days: list[dt.date], folder: str, run: int = 1) -> None:
+    """Deliver the messages of each day of arrival to the stream kept in ``folder``, one batch a day, and stop.
 
-    Every hour up to the latest emitted one is closed, so the open hours are
-    the later ones.  At the end of the input they are final too and are
-    built from the counted trades of that tail by the same rule.
+    Another call with later days continues from the checkpoint.
     """
+    feed, sink, checkpoint = (os.path.join(folder, part) for part in ("feed", "bars", "checkpoint"))
+    for day in days:
+        trades.where(F.to_date("received_at") == F.lit(day)).write.mode("append").parquet(feed)
+        run_hourly_bars(spark, feed, sink, checkpoint, run=run)
+
+
+def _since_1970(unit: str, n: Column) -> Column:
+    return F.timestamp_add(unit, n, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def emitted_bars(spark: SparkSession, sink: str) -> DataFrame:
+    """Bars written so far, with ``arrived``, the latest arrival when each was written, and its ``run``."""
+    schema = f"{EMITTED}, run INT"
     try:
-        emitted = spark.read.schema(BAR_SCHEMA).parquet(sink)
-        last = emitted.agg(F.max("bar_ts")).first()[0]
-    except AnalysisException:
-        emitted, last = None, None
-    tail = counted(source_trades)
-    if last is not None:
-        tail = tail.where(F.col("ts") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    open_bars = rs.bars_from_trades(tail, "hour").select(*BAR_COLUMNS)
-    if emitted is None:
-        return open_bars
-    return emitted.select(*BAR_COLUMNS).unionByName(open_bars)
+        rows = spark.read.schema(schema).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema)
+    arrived = _since_1970("SECOND", F.expr("arrived_ms div 1000"))
+    return rows.select("instrument_id", _since_1970("HOUR", F.col("hour")).alias("bar_ts"), *BAR_COLUMNS[2:], arrived.alias("arrived"), "run")
+
+
+def _state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``instrument_id``, ``bar_ts`` and the values that a stream holds for them in its checkpoint."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'applyInPandasWithState'")
+    operator = operators.select("operatorId").first().operatorId
+    state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    return state.select("key.instrument_id", _since_1970("HOUR", F.col("key.hour")).alias("bar_ts"), "value.groupState.*")
+
+
+def open_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Bars that no timer has closed yet, as they stand in the stream's state."""
+    return _state(spark, checkpoint).select(*BAR_COLUMNS)
+
+
+def late_trades(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Number and size of the late trades counted so far, per instrument and hour."""
+    return _state(spark, checkpoint)
+
+
+def final_bars(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """All bars once the whole feed has arrived: those written, and those still open."""
+    return emitted_bars(spark, sink).select(*BAR_COLUMNS).unionByName(open_bars(spark, checkpoint))

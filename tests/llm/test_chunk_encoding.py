@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from corpus import frame
 
-from candlepath.llm.chunk_encoding import PATTERN, decode_ids, encode_texts, multilingual_digests
+from candlepath.llm.chunk_encoding import PATTERN, encode_texts, multilingual_digests
 from candlepath.llm.tokenized import tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -35,7 +35,7 @@ def odd_texts():
 def test_stitched_ids_equal_the_library(spark, library, chunk, overlap):
     texts = odd_texts()
     path = tokenizer_file(RANKS)
-    encoded = decode_ids(encode_texts(frame(spark, list(enumerate(texts))), path, chunk=chunk, overlap=overlap), path)
+    encoded = encode_texts(frame(spark, list(enumerate(texts))), path, chunk=chunk, overlap=overlap)
     found = {r.row.doc_id: (r.ids, bytes(r.decoded)) for r in encoded.collect()}
     assert found == {i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
 

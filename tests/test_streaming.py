@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlepath.plans import trades
@@ -32,14 +33,15 @@ def test_many_batches_equal_the_counted_hourly_bars(spark, data_dir):
     base = tempfile.mkdtemp(prefix="run-")
     feed_dir = os.path.join(base, "feed")
     os.makedirs(feed_dir)
-    feed = _feed_in_arrival_order(spark, root, feed_dir)
+    _feed_in_arrival_order(spark, root, feed_dir)
     sink, ckpt = os.path.join(base, "bars"), os.path.join(base, "ckpt")
     tb.run_hourly_bars(spark, feed_dir, sink, ckpt, max_files_per_trigger=1)
     emitted = spark.read.parquet(sink).count()
+    assert emitted > 0
     # A restart from the checkpoint with nothing new adds nothing.
     tb.run_hourly_bars(spark, feed_dir, sink, ckpt, max_files_per_trigger=1)
     assert spark.read.parquet(sink).count() == emitted
-    final = tb.final_bars(spark, feed, sink)
+    final = tb.final_bars(spark, sink, ckpt)
     assert_same(final, duck(root), trades.STREAM_TRADE_BARS_SQL, tol=1e-9)
     keys = final.groupBy("instrument_id", "bar_ts").count().where("count > 1").count()
     assert keys == 0
@@ -60,3 +62,39 @@ def test_trades_over_the_lateness_do_not_count(spark):
     counted = sorted(r.trade_id for r in tb.counted(rows).collect())
     # Exactly one hour late still counts; a second more does not; early arrivals count.
     assert counted == [1, 2, 4]
+
+
+@pytest.mark.parametrize("query", ["stream_trade_bars", "stream_late_trades", "stream_trade_bars_checkpoint"])
+def test_stream_queries_equal_their_statements(spark, data_dir, query):
+    root = f"{data_dir}/{'odd' if query == 'stream_late_trades' else 'sf0.001'}"
+    assert_same(getattr(trades, query)(spark, root), duck(root), getattr(trades, f"{query.upper()}_SQL"), tol=1e-9)
+
+
+def _feed(spark, rows):
+    """Trades of instrument 1 from (id, ts, received_at, price), all on one made-up day unless a date is given."""
+    when = lambda t: t if "-" in t else f"2025-06-20 {t}"
+    values = ", ".join(f"({i}L, 1L, TIMESTAMP_NTZ'{when(ts)}', TIMESTAMP_NTZ'{when(at)}', {price}D, 1D, CAST(NULL AS ARRAY<STRING>))" for i, ts, at, price in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t(trade_id, instrument_id, ts, received_at, price, size, conditions)")
+
+
+def test_a_trade_stamped_far_ahead_closes_no_other_bar(spark):
+    batches = [
+        [(1, "10:00:00", "10:00:01", 10), (2, "2031-01-01 00:10:00", "10:00:02", 99)],
+        [(3, "10:30:00", "10:30:01", 12), (1, "10:00:00", "10:00:01", 10)],
+        [(4, "10:59:59", "11:59:59", 8), (5, "11:10:00", "11:59:59", 20)],
+        [(6, "11:20:00", "12:00:00", 21), (7, "10:59:59", "12:00:00", 50)],
+    ]
+    base = tempfile.mkdtemp(prefix="run-")
+    written = []
+    for batch in batches:
+        _feed(spark, batch).write.mode("append").parquet(f"{base}/feed")
+        tb.run_hourly_bars(spark, f"{base}/feed", f"{base}/bars", f"{base}/checkpoint")
+        written.append(tb.emitted_bars(spark, f"{base}/bars").count())
+    # Hour 10 closes with the first message at 12:00; the trade that is late by a second isn't in it.
+    assert written == [0, 0, 0, 1]
+    bars = {r.bar_ts.isoformat(): tuple(r)[2:] for r in tb.final_bars(spark, f"{base}/bars", f"{base}/checkpoint").collect()}
+    assert bars == {
+        "2025-06-20T10:00:00": (10.0, 12.0, 8.0, 8.0, 3.0, 3),
+        "2025-06-20T11:00:00": (20.0, 21.0, 20.0, 21.0, 2.0, 2),
+        "2031-01-01T00:00:00": (99.0, 99.0, 99.0, 99.0, 1.0, 1),
+    }
