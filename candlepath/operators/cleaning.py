@@ -21,17 +21,24 @@ BAR_VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 FILL_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 # Interquartile-range multiple of the fences.
 FENCE_K = 3.0
-# Rank accuracy of approximate quartiles: the rank error is at most m / accuracy.
-APPROX_ACCURACY = 10_000
+# Values that a quantile sketch keeps.  Groups of up to so many are exact; beyond, ranks are
+# off by about a thousandth of the group.
+SKETCH_VALUES = 4096
 
 
-def quartiles(x: Column, approx: bool = False) -> Column:
-    """[q1, q3] of the non-NULL values: exact with linear interpolation, or approximate."""
-    if approx:
-        return F.percentile_approx(x, [0.25, 0.75], APPROX_ACCURACY)
+def quartiles(x: Column) -> Column:
+    """[q1, q3] of the non-NULL values, exact with linear interpolation."""
     return F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
 
 
+def sketched_quartiles(sketch: Column) -> Column:
+    """[q1, q3] from a quantile sketch: the values whose ranks are nearest to those of the exact quartiles."""
+    # A sketch gives the first value that reaches a share of the group.  Where a quarter of the
+    # group is a whole number, the value after that is nearer to the exact first quartile.
+    shares = (0.25 + 1e-5, 0.75)
+    return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.array(*[F.kll_sketch_get_quantile_double(sketch, F.lit(p)) for p in shares]))
+
+
 def fences(q1: Column, q3: Column, k: float = FENCE_K) -> tuple[Column, Column]:
     iqr = q3 - q1
     return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
@@ -44,8 +51,12 @@ def iqr_bounds(df: DataFrame, cols: Sequence[str] = BAR_VALUE_COLUMNS, keys: Seq
     All columns are aggregated in one grouped pass on the series key, so a
     frame already partitioned by that key is not shuffled again.
     """
-    aggs = [quartiles(F.col(c).cast("double"), approx).alias(c) for c in cols]
-    grouped = df.groupBy(*keys).agg(*aggs)
+    values = {c: F.col(c).cast("double") for c in cols}
+    if approx:
+        sketches = df.groupBy(*keys).agg(*[F.kll_sketch_agg_double(x, SKETCH_VALUES).alias(c) for c, x in values.items()])
+        grouped = sketches.select(*keys, *[sketched_quartiles(F.col(c)).alias(c) for c in cols])
+    else:
+        grouped = df.groupBy(*keys).agg(*[quartiles(x).alias(c) for c, x in values.items()])
     long = grouped.unpivot(list(keys), list(cols), "column_name", "q")
     q1, q3 = F.col("q")[0], F.col("q")[1]
     lo, hi = fences(q1, q3, k)
@@ -61,10 +72,10 @@ def clamp(x: Column, lo: Column, hi: Column) -> Column:
 
 
 def clip_outliers(df: DataFrame, cols: Sequence[str] = BAR_VALUE_COLUMNS, series: Series = DAILY,
-                  k: float = FENCE_K, approx: bool = False) -> DataFrame:
+                  k: float = FENCE_K) -> DataFrame:
     """Clamp each column into its per-series interquartile fences; every row is kept."""
     whole = series.whole()
-    tmp = {f"__q_{c}": quartiles(F.col(c), approx).over(whole) for c in cols}
+    tmp = {f"__q_{c}": quartiles(F.col(c)).over(whole) for c in cols}
     out = df.withColumns(tmp)
     clipped = {}
     for c in cols:

@@ -42,7 +42,7 @@ def iqr_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_bounds_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate quartiles (rank error at most 1/10,000 of the group) and their fences."""
+    """Approximate quartiles from mergeable sketches (rank error about a thousandth of the group) and their fences."""
     return cl.iqr_bounds(_bar_values(spark, root), approx=True)
 
 

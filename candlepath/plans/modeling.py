@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlepath.operators import backtest as bt
 from candlepath.operators import indicators as ind
 from candlepath.operators import metrics as mt
 from candlepath.operators import model as md
@@ -206,6 +207,58 @@ def cross_validate_direction_model(spark: SparkSession, root: str) -> DataFrame:
     return md.cross_validate(rows, feat.MODEL_FEATURES, point)
 
 
+def walk_forward(rows: DataFrame, point: dict) -> DataFrame:
+    """Forecast every year by earlier bars only, and compare trading on the forecasts with holding.
+
+    ``rows`` are complete feature rows with ``target``, ``next_date`` and ``next_return``.
+    """
+    keep = [*KEY, "target", "next_return"]
+    found = bt.yearly_forecasts(rows, feat.MODEL_FEATURES, point, keep)
+    if found is None:
+        found = rows.limit(0).select(*keep, F.lit(None).cast("double").alias("p_up"), F.lit(None).cast("int").alias("prediction"))
+    traded = F.when(F.col("prediction") == 1, F.col("next_return"))
+    return found.select(*KEY, "target", "p_up", "prediction", "next_return",
+                        bt.growth(traded).alias("strategy_value"), bt.growth(F.col("next_return")).alias("hold_value"))
+
+
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain the direction model for each year on earlier bars, and follow the value of trading on its forecasts."""
+    close = F.col("close")
+    change = F.when(close != 0, F.when(ind.lead(close, 1, DAILY) != 0, ind.lead(close, 1, DAILY) / close - 1))
+    following = current_bars(spark, root, ("close",)).select(
+        *KEY, ind.lead(F.col("bar_date"), 1, DAILY).alias("next_date"), change.alias("next_return"))
+    rows = dataset.prepared_unscaled(spark, root).join(following.where(F.col("next_date").isNotNull()), list(KEY))
+    return walk_forward(materialize(rows, spark, "walk_forward_rows"), md.grid_points(QUICK_GRID)[0])
+
+
+def compare_feature_sets(bundle: md.Bundle, train_rows: DataFrame, holdout: DataFrame, point: dict, k: int = 10) -> DataFrame:
+    """Holdout scores of a model and of one refitted on its ``k`` most important features.
+
+    Both take unscaled rows; the holdout has no part in the choice or the fits.
+    """
+    spark = holdout.sparkSession
+    # One row per feature.
+    ranked = [r.feature for r in md.feature_importance(bundle).orderBy("rank").collect()]
+    chosen = bundle.stats.where(F.col("feature").isin(ranked[:k]))
+    smaller = md.fit_classifier(sc.standardize(train_rows, sc.scaler_values(chosen)), ranked[:k], point)
+    order = F.array_position(F.lit(ranked[:k]), F.col("feature")).cast("int")
+    models = {"all": (bundle, ranked), f"top{k}": (md.Bundle(smaller, chosen.withColumn("position", order), tuple(ranked[:k])), ranked[:k])}
+    found = []
+    for name, (model, names) in models.items():
+        scored = materialize(md.score(model, holdout, ["target"]).withColumnRenamed("target", "label"), spark, "holdout_scores")
+        hits = scored.agg(F.count("*").alias("rows"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
+        found.append((name, names, hits.rows, hits.accuracy, mt.roc_auc(scored).first().auc))
+    return spark.createDataFrame(found, "feature_set STRING, features ARRAY<STRING>, holdout_rows BIGINT, holdout_accuracy DOUBLE, holdout_auc DOUBLE")
+
+
+def select_features(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the direction model on its ten most important features and compare holdout scores with the full model's."""
+    bundle = trained_bundle(spark, root)
+    point = _point_of(spark.read.parquet(os.path.join(bundle_path(spark, root), "params")))
+    rows = _with_has_next(spark, root, sp.chronological_split(dataset.prepared_unscaled(spark, root))).where("has_next")
+    return compare_feature_sets(bundle, rows.where("split = 'train'"), rows.where("split = 'test'"), point)
+
+
 # --- forecasts from landed indicator files ----------------------------------
 
 def scoring_bundle_path(spark: SparkSession, root: str) -> str:

@@ -93,6 +93,15 @@ def test_approximate_quartiles_within_rank_tolerance(spark, data_dir):
         assert r.lower_fence == pytest.approx(r.q1 - 3 * (r.q3 - r.q1))
 
 
+def test_approximate_quartiles_of_short_groups_are_the_nearest_values(spark):
+    groups = spark.range(1, 101).selectExpr("id AS instrument_id", "explode(sequence(0, id - 1)) AS rank")
+    found = cl.iqr_bounds(groups, ["rank"], approx=True).collect()
+    assert len(found) == 100
+    for r in found:
+        for q, p in ((r.q1, 0.25), (r.q3, 0.75)):
+            assert q == int(q) and abs(q - p * (r.instrument_id - 1)) <= 0.5
+
+
 def test_profile_and_null_counts_on_built_rows(spark):
     df = spark.createDataFrame(
         [(1, "a", float("nan")), (2, None, 1.0), (None, "c", None)],
