@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from candlepath.llm.bpe import SPACE
 from candlepath.llm.tokenized import tokenizer_file
-from candlepath.llm.words import slices
+from candlepath.llm.words import slices, tidy
 from candlepath.session import read_table
 
 #: How texts are split into pre-tokens, each of which is encoded on its own.
@@ -70,6 +70,7 @@ def _mark_ends(chunk: int, overlap: int):
     Ends after white space don't count, as its split depends on what follows.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             head, tail = [], []
@@ -112,6 +113,7 @@ def _join_bytes(ranks: str, ids: pa.ListArray) -> pa.Array:
 
 
 def _encode(ranks: str, kept: list[str], decode: bool):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
         for batch in slices(batches, "text"):
@@ -125,6 +127,7 @@ def _encode(ranks: str, kept: list[str], decode: bool):
 
 
 def _decode(ranks: str):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, _join_bytes(ranks, batch.column("ids"))], names=[*batch.schema.names, "decoded"])
