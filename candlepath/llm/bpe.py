@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlepath.llm.tables import keyed_rows
-from candlepath.llm.words import byte_hashes, slices, text_bytes
+from candlepath.llm.words import byte_hashes, slices, text_bytes, tidy
 
 #: White space as tokenizer patterns understand it, within a character class.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -263,6 +263,7 @@ class Encoder:
 
 
 def _round_trip(path: str):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
         for batch in slices(batches, "text", TEXT_BYTES):

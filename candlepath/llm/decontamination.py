@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlepath.llm.tables import keyed_rows
-from candlepath.llm.words import slices, text_bytes, word_places
+from candlepath.llm.words import slices, text_bytes, tidy, word_places
 from candlepath.session import read_table
 
 #: ASCII bytes that are neither digits nor letters; all others make up words.
@@ -57,6 +57,7 @@ def _automaton(name: str, items: Broadcast, size: int) -> ahocorasick.Automaton:
 def _scan(items: Broadcast, size: int):
     name = uuid.uuid4().hex
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(name, items, size)
         for batch in slices(batches, "text"):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlepath.llm.language_id import fold_of
 from candlepath.llm.tables import keyed_rows
-from candlepath.llm.words import slices, text_bytes
+from candlepath.llm.words import slices, text_bytes, tidy
 from candlepath.session import read_table
 
 #: Labelled texts of each label at most; the bound on what is broadcast.
@@ -110,6 +110,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             for start in range(0, batch.num_rows, 512):

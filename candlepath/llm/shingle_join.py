@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from candlepath.llm.components import connected_components
 from candlepath.llm.tables import broadcast_if_small, keyed_rows
-from candlepath.llm.words import SpanHasher, find_words, mix, slices
+from candlepath.llm.words import SpanHasher, find_words, mix, slices, tidy
 from candlepath.session import materialize, read_table
 
 #: Rows of the matrix that one task multiplies at a time.
@@ -37,7 +37,7 @@ ROW_BLOCK = 512
 #: Columns of a dense piece of the matrix.
 COLUMN_BLOCK = 8192
 #: Block hashes that a task gathers before it sends them on.
-FLUSH = 4_000_000
+FLUSH = 1_000_000
 #: Shingles in so many documents of one slice of the input are common; a bit map of this many bits holds them.
 COMMON_IN_SLICE, COMMON_BITS = 3, 26
 #: Bytes kept of a block hash; equal ones by chance only cost a needless comparison.
@@ -169,6 +169,7 @@ def _deal_blocks(size: int, percent: int, buckets: int, common: Broadcast):
             names=["bucket", "keys", "nodes", "a", "b"],
         )
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, held = [], [], 0
         for batch in slices(batches, "text"):
@@ -197,6 +198,7 @@ def _meet(table: pa.Table) -> pa.Table:
 
 
 def _sets(size: int):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, bounds = shingles(batch.column("text"), size)
@@ -220,6 +222,7 @@ def _common_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def _incidence(size: int):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, bounds = shingles(batch.column("text"), size)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlepath.llm.tables import broadcast_if_small
-from candlepath.llm.words import slices
+from candlepath.llm.words import slices, tidy
 from candlepath.session import materialize, read_table
 
 #: Terms are runs of ASCII letters and of all characters beyond ASCII.
@@ -49,6 +49,7 @@ def _count_chunks(min_docs: int):
     which, unless these alone are enough.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES):
             words = pc.ascii_split_whitespace(batch.column("text"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlepath.llm.tables import broadcast_if_small, keyed_rows
-from candlepath.llm.words import SpanHasher, find_words, mix, slices, word_places
+from candlepath.llm.words import SpanHasher, find_words, mix, slices, tidy, word_places
 from candlepath.session import materialize, read_table
 
 KMER = 12
@@ -47,6 +47,7 @@ def _selected(spans: SpanHasher, n_words: int, window: int, kmer: int) -> tuple[
 
 
 def _paths(window: int, kmer: int):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"))
@@ -82,6 +83,7 @@ def _paths(window: int, kmer: int):
 def _windows(window: int):
     """Hashes of the single windows of listed paths."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"))

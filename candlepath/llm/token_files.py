@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from candlepath.llm.bpe import Encoder
 from candlepath.llm.tokenized import tokenizer_file
+from candlepath.llm.words import tidy
 from candlepath.session import read_table, run_dir
 
 #: Tokens of a shard at most, unless a single text has more.
@@ -122,6 +123,7 @@ def _shards(tokenizer: str, end_id: int):
         }
         return pa.RecordBatch.from_pylist([row], SCHEMA)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
         width = int(max(*encoder.names, end_id)).bit_length()

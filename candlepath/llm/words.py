@@ -6,8 +6,11 @@ Python string is made per word.  Hashes are 64-bit and the same in every process
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,10 @@ SLICE_BYTES = 4 << 20
 #: Spans are hashed in blocks of about so many bytes, since hashing takes many times their size.
 HASH_BYTES = 1 << 18
 
+#: Longer spans of bytes get a hash of their own kind, since sums of powers are equal for some
+#: regular sequences of letters, whatever the number raised.
+LONG_SPAN = 128
+
 _BYTE_STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -48,6 +55,23 @@ def _steps(step: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
     return held[0][:n], held[1][:n]
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Give a task's memory back when it ends, since Spark keeps its Python processes for later tasks."""
+
+    @wraps(run)
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            _powers.clear()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return tidied
+
+
 class SpanHasher:
     """Hash of any span of a sequence of numbers, from prefix sums."""
 
@@ -123,6 +147,9 @@ def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
         spans = SpanHasher(values[data[starts[a] : ends[b - 1]]], _BYTE_STEP)
         found[a:b] = spans(starts[a:b] - starts[a], ends[a:b] - starts[a])
         a = b
+    for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        span = data[starts[i] : ends[i]].tobytes()
+        found[i] = int.from_bytes(blake2b(span.lower() if fold_case else span, digest_size=8).digest(), "little")
     return found
 
 

@@ -51,6 +51,25 @@ def test_known_parts_and_blocks_leave_ids_unchanged(monkeypatch):
         assert found == [library.encode(t, add_special_tokens=False).ids for t in texts[start : start + 9]]
 
 
+def regular_words(rounds):
+    """Two different words of one length, made by a rule under which sums of powers come out equal."""
+    a, b = "a", "b"
+    for _ in range(rounds):
+        a, b = a + b, b + a
+    return a, b
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_regular_words_keep_their_own_ids(name):
+    library = Tokenizer.from_file(tokenizer_file(name))
+    for rounds in (5, 7, 10, 12):
+        texts = list(regular_words(rounds))
+        flat, bounds = Encoder(tokenizer_file(name)).encode(pa.array(texts))
+        assert [flat[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+        hashes = words.find_words(pa.array([*texts, texts[0].upper()]), fold_case=True).hashes
+        assert hashes[0] != hashes[1] and hashes[0] == hashes[2]
+
+
 def test_null_texts_have_no_ids(spark):
     found = encode_documents(frame(spark, [(1, None), (1, None), (None, "a")]), tokenizer_file(FILES[0])).collect()
     assert [len(r.ids) for r in found] == [0, 0, 1]
