@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from candlepath.functions.arith import nan_to_null
+from candlepath.operators.series import DAILY
 from candlepath.plans.daily import current_bars
 from candlepath.plans.sqltext import CURRENT_BARS
 from candlepath.session import read_table, run_dir
@@ -111,6 +112,54 @@ def serve_bar_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # --- statements of the same results over the raw tables ---------------------
 
+def missing_ranges(instruments: DataFrame, daily_bars: DataFrame, bars: DataFrame) -> DataFrame:
+    """Runs of days without a close on which each instrument should have traded.
+
+    ``bars`` holds the current bars.  Instruments with the ``weekdays`` calendar trade
+    from Monday to Friday, unless none of them has a row that day.  A run goes on over
+    days on which no bar is expected.
+    """
+    last_day = F.lit(daily_bars.agg(F.max("bar_date")).first()[0]).cast("date")
+    first = F.greatest(F.lit(DEFAULT_START).cast("date"), F.col("listed_on"))
+    listed = instruments.select("instrument_id", "symbol", "calendar", first.alias("first"), F.least(last_day, F.col("delisted_on")).alias("last"))
+    # One row per instrument and calendar day: bounded by the instruments, not by the fetches.
+    days = listed.where("first <= last").select("instrument_id", "symbol", "calendar", F.explode(F.sequence("first", "last")).alias("bar_date"))
+    on_weekdays = instruments.where("calendar = 'weekdays'").select("instrument_id")
+    open_days = daily_bars.join(on_weekdays, "instrument_id", "left_semi").select("bar_date", F.lit(True).alias("open")).distinct()
+    weekday = F.col("open").isNotNull() & F.dayofweek("bar_date").between(2, 6)
+    expected = days.join(open_days, "bar_date", "left").where((F.col("calendar") != "weekdays") | weekday)
+    held = bars.where(F.col("close").isNotNull()).select("instrument_id", "bar_date", F.lit(1).alias("held"))
+    marked = expected.join(held, ["instrument_id", "bar_date"], "left")
+    marked = marked.withColumn("run", F.count("held").over(DAILY.running()))
+    return marked.where(F.col("held").isNull()).groupBy("instrument_id", "symbol", "run").agg(
+        F.min("bar_date").alias("start_date"), F.max("bar_date").alias("end_date"), F.count("*").alias("days")).drop("run")
+
+
+def plan_bar_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges of daily bars to request from the provider, since they are still missing."""
+    return missing_ranges(read_table(spark, root, "instruments"), read_table(spark, root, "daily_bars"), current_bars(spark, root, ("close",)))
+
+
+PLAN_BAR_BACKFILL_SQL = f"""
+WITH b AS ({CURRENT_BARS}),
+days AS (
+  SELECT instrument_id, symbol, calendar, unnest(generate_series(
+    greatest(DATE '{DEFAULT_START}', coalesce(listed_on, DATE '{DEFAULT_START}')),
+    least((SELECT max(bar_date) FROM daily_bars), coalesce(delisted_on, DATE '9999-01-01')), INTERVAL 1 DAY))::DATE AS bar_date
+  FROM instruments
+),
+e AS (
+  SELECT * FROM days WHERE calendar <> 'weekdays' OR (isodow(bar_date) <= 5 AND bar_date IN (
+    SELECT bar_date FROM daily_bars JOIN instruments USING (instrument_id) WHERE calendar = 'weekdays'))
+),
+m AS (
+  SELECT e.*, b.close IS NULL AS missing, count(b.close) OVER (PARTITION BY instrument_id ORDER BY e.bar_date) AS run
+  FROM e LEFT JOIN b USING (instrument_id, bar_date)
+)
+SELECT instrument_id, symbol, min(bar_date) AS start_date, max(bar_date) AS end_date, count(*)::BIGINT AS days
+FROM m WHERE missing GROUP BY instrument_id, symbol, run
+"""
+
 BAR_QUALITY_REPORT_SQL = f"""
 WITH cur AS ({CURRENT_BARS}),
 f AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
@@ -43,3 +45,21 @@ def test_requests_match_and_unmatched_stay_out(spark):
     out = bars.answer_requests(bars.match_requests(req, inst), cur).collect()
     assert sorted((r.request_id, str(r.bar_date)) for r in out) == [
         (10, "2024-01-01"), (10, "2024-01-02"), (11, "2024-01-02")]
+
+
+def test_missing_days_form_runs_over_closed_days(spark, tmp_path):
+    """Made-up bars: C shows which weekdays are open, A misses a Friday and the Monday after a holiday weekend."""
+    day = lambda d: dt.date(2025, 1, d)
+    instruments = [(1, "A", "weekdays", day(2), None), (2, "B", "24x7", day(8), day(9)), (3, "C", "weekdays", day(2), None), (4, "D", "24x7", dt.date(2026, 1, 1), None)]
+    spark.createDataFrame(instruments, "instrument_id BIGINT, symbol STRING, calendar STRING, listed_on DATE, delisted_on DATE").write.parquet(str(tmp_path / "instruments.parquet"))
+    held = [(1, d, 1.0) for d in (2, 8, 9)] + [(1, 3, float("nan"))] + [(3, d, 1.0) for d in (2, 3, 7, 8, 9)]
+    fetches = [(i, "x", day(d), c, c, c, c, c, 1, dt.datetime(2025, 2, 1)) for i, d, c in held]
+    schema = "instrument_id BIGINT, symbol STRING, bar_date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, volume BIGINT, fetched_at TIMESTAMP_NTZ"
+    spark.createDataFrame([*fetches, fetches[0]], schema).write.parquet(str(tmp_path / "daily_bars.parquet"))
+    found = {tuple(r) for r in bars.plan_bar_backfill(spark, str(tmp_path)).collect()}
+    assert found == {(1, "A", day(3), day(7), 2), (2, "B", day(8), day(9), 2)}
+
+
+@pytest.mark.parametrize("root", ["sf0.001", "odd"])
+def test_backfill_plan_equals_its_statement(spark, data_dir, root):
+    assert_same(bars.plan_bar_backfill(spark, f"{data_dir}/{root}"), duck(f"{data_dir}/{root}"), bars.PLAN_BAR_BACKFILL_SQL)
