@@ -9,7 +9,8 @@ averaged by Spark, and the next share of the documents continues from the averag
 The network tells a fixed number of symbols apart.  The most frequent words have one
 each and the others share some.  A table of all words' counts, which grows with the
 corpus, divides the probability of a shared symbol among its words, so every word has
-a probability of its own.
+a probability of its own.  The counts of up to KNOWN_WORDS frequent words are broadcast;
+only the occurrences of rarer ones are joined with the table.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlepath.llm.tables import broadcast_if_small, keyed_rows
-from candlepath.llm.words import find_words, slices
+from candlepath.llm.words import find_words, slices, tidy
 from candlepath.session import materialize, read_table
 
 #: Words are predicted in two steps, first one of CLASSES classes and then one of its CLASSES members.
@@ -42,6 +43,8 @@ ROUNDS, STEP, BATCH = 3, 0.1, 1024
 SCORED = 4096
 #: A word that the corpus doesn't hold counts as so many.
 UNSEEN = 0.5
+#: The counts of at most so many words are sent to every task, in 12 bytes each.
+KNOWN_WORDS = 2_000_000
 #: Parameters travel in blocks of this size.
 BLOCK = 4096
 
@@ -51,7 +54,9 @@ class Vocabulary:
     """Symbols of words by their hash, in descending order of frequency, and the frequency of each symbol.
 
     ``unseen`` is the log-share of an unseen word in each symbol, 0 for symbols of one
-    word; ``counts`` is the table of all words (``word``, ``n``), which stays in Spark.
+    word.  ``known`` and ``gains`` are the frequent words' hashes and how much likelier than an
+    unseen word each is; ``counts`` is the table of the other words (``word``, ``n``), which stays
+    in Spark and is None if there are none.
     """
 
     hashes: np.ndarray
@@ -59,6 +64,8 @@ class Vocabulary:
     shared: np.ndarray
     share: np.ndarray
     unseen: np.ndarray
+    known: np.ndarray
+    gains: np.ndarray
     counts: DataFrame | None = None
 
     def of(self, words: np.ndarray) -> np.ndarray:
@@ -67,15 +74,41 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, self.symbols[at], self.shared[words % np.uint64(SHARED)])
 
+    def gain(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much likelier than an unseen word each is, and which of them aren't known here."""
+        if not len(self.known):
+            return np.zeros(len(words), np.float32), np.ones(len(words), bool)
+        at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        found = self.known[at] == words
+        return np.where(found, self.gains[at], np.float32(0)), ~found
 
+
+@tidy
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words, counts = np.unique(find_words(batch.column("text"), fold_case=True).hashes, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count all words of column ``text``; the most frequent get symbols of their own."""
+def _frequent_words(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes and counts of all words above a count that at most ``limit`` words reach, and that count."""
+    # one row for each different count, so the running total has few rows even for a very large corpus
+    levels = counts.groupBy("n").agg(F.count("*").alias("words"))
+    reached = levels.select("n", F.sum("words").over(Window.orderBy(F.desc("n"))).alias("reached"))
+    least = reached.where(F.col("reached") <= limit).agg(F.min("n")).first()[0]
+    if least is None:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.iinfo(np.int64).max
+    found = counts.where(F.col("n") >= least).select("word", "n").toArrow()
+    words, n = (found.column(c).to_numpy() for c in ("word", "n"))
+    order = np.argsort(words.view(np.uint64))
+    return words.view(np.uint64)[order], n[order], least
+
+
+def learn_vocabulary(texts: DataFrame, known_words: int = KNOWN_WORDS) -> Vocabulary:
+    """Count all words of column ``text``; the most frequent get symbols of their own.
+
+    The counts of up to ``known_words`` words are held in memory, the others in a table.
+    """
     counts = texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = materialize(counts, texts.sparkSession, "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS - SHARED).collect()
@@ -95,7 +128,10 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     rank[by_count] = np.arange(SYMBOLS)
     order = np.argsort(own)
     share = np.maximum(seen[by_count], UNSEEN)
-    return Vocabulary(own[order], rank[SHARED : SHARED + len(top)][order], rank[:SHARED], share / share.sum(), unseen[by_count], counts)
+    known, n, least = _frequent_words(counts, known_words)
+    gains = np.log(n / UNSEEN).astype(np.float32)
+    others = counts.where(F.col("n") < least) if least > 1 else None
+    return Vocabulary(own[order], rank[SHARED : SHARED + len(top)][order], rank[:SHARED], share / share.sum(), unseen[by_count], known, gains, others)
 
 
 def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -223,6 +259,7 @@ def training_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary)
 
 
 def _train(shared: Broadcast):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, values = shared.value
         network = WindowNetwork(vocabulary.share).load(values)
@@ -239,8 +276,9 @@ def train_network(texts: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     """Train on every word of column ``text`` once, in ROUNDS shares of the rows."""
     vocabulary = learn_vocabulary(texts)
     network = WindowNetwork(vocabulary.share)
+    symbols = replace(vocabulary, known=vocabulary.known[:0], gains=vocabulary.gains[:0], counts=None)
     for number in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((replace(vocabulary, counts=None), network.parameters()))
+        shared = texts.sparkSession.sparkContext.broadcast((symbols, network.parameters()))
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
         trained = part.mapInArrow(_train(shared), "block int, words double, values array<float>")
         mean = trained.groupBy("block").agg(Summarizer.mean(array_to_vector("values"), F.col("words")).alias("mean")).collect()
@@ -249,20 +287,6 @@ def train_network(texts: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     return vocabulary, network
 
 
-def _shared_words(shared: Broadcast):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value[0]
-        for batch in slices(batches, "text"):
-            words = find_words(batch.column("text"), fold_case=True)
-            found = np.flatnonzero(vocabulary.unseen[vocabulary.of(words.hashes)])
-            doc = words.doc_of()[found]
-            keys = [batch.column(k).take(pa.array(doc)) for k in ("k1", "k2")]
-            first = np.diff(doc, prepend=-1) != 0
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(words.hashes[found].view(np.int64)), pa.array(first)], names=["k1", "k2", "word", "first"])
-
-    return run
-
-
 def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pseudo-log-likelihood of every text.
 
@@ -270,8 +294,10 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     ``log_likelihood`` (the sum over all words) and ``score`` (the mean).  Texts that
     are NULL or hold no words have a likelihood of 0 and no score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((replace(vocabulary, counts=None), network))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((replace(vocabulary, counts=None), network))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network = shared.value
         for batch in slices(batches, "text"):
@@ -279,22 +305,34 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
             symbols = vocabulary.of(words.hashes)
             sums = np.zeros(len(symbols) + 1)
             context = contexts(symbols, words.bounds)
+            rest = [np.zeros(0, np.int64)]
             for start in range(0, len(symbols), SCORED):
                 part = slice(start, start + SCORED)
-                sums[1:][part] = network.log_probability(context[part], symbols[part]) + vocabulary.unseen[symbols[part]]
+                unseen = vocabulary.unseen[symbols[part]]
+                sums[1:][part] = network.log_probability(context[part], symbols[part]) + unseen
+                sharing = start + np.flatnonzero(unseen)
+                gain, left = vocabulary.gain(words.hashes[sharing])
+                sums[1 + sharing] += gain
+                rest.append(sharing[left])
+            rest = np.concatenate(rest)
+            others = pa.ListArray.from_arrays(np.searchsorted(rest, words.bounds).astype(np.int32), words.hashes[rest].view(np.int64))
             sums = np.cumsum(sums)[words.bounds]
             count = np.diff(words.bounds)
             total = np.where(count > 0, np.diff(sums), 0.0)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "k1", "k2")), pa.array(count), pa.array(total)], names=["row", "k1", "k2", "n_words", "total"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "k1", "k2")), pa.array(count), pa.array(total), others], names=["row", "k1", "k2", "n_words", "total", "others"])
 
     rows = keyed_rows(docs, id_col, text_col)
-    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, k1 long, k2 long, n_words long, total double")
-    # so far every word that shares its symbol counts as unseen; seen ones gain by their counts
-    words = rows.select("k1", "k2", "text").mapInArrow(_shared_words(shared), "k1 long, k2 long, word long, first boolean")
-    gain = F.coalesce(F.log(F.col("n") / UNSEEN), F.lit(0.0))
-    # rows with equal keys have equal texts, and each of them adds the whole gain
-    gains = words.join(broadcast_if_small(vocabulary.counts), "word", "left").groupBy("k1", "k2").agg((F.sum(gain) / F.count_if("first")).alias("gain"))
-    scored = scored.join(gains, ["k1", "k2"], "left").select("row", "n_words", (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"))
+    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, k1 long, k2 long, n_words long, total double, others array<long>")
+    if vocabulary.counts is None:
+        scored = scored.select("row", "n_words", F.col("total").alias("log_likelihood"))
+    else:
+        # so far the words that aren't known in memory count as unseen; seen ones gain by their counts
+        scored = materialize(scored, spark, "scored-documents")
+        words = scored.select("k1", "k2", F.posexplode("others").alias("place", "word"))
+        gain = F.coalesce(F.log(F.col("n") / UNSEEN), F.lit(0.0))
+        # rows with equal keys have equal texts, and each of them adds the whole gain
+        gains = words.join(broadcast_if_small(vocabulary.counts), "word", "left").groupBy("k1", "k2").agg((F.sum(gain) / F.count_if(F.col("place") == 0)).alias("gain"))
+        scored = scored.join(gains, ["k1", "k2"], "left").select("row", "n_words", (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("score", F.expr("try_divide(log_likelihood, n_words)"))
 
 

@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from corpus import frame
 
 from candlepath.llm.language_id import identify_language, language_profiles
-from candlepath.llm.masked_lm import SHARED, SYMBOLS, WindowNetwork, learn_vocabulary, score_documents, train_network, training_batches
+from candlepath.llm.masked_lm import KNOWN_WORDS, SHARED, SYMBOLS, WindowNetwork, learn_vocabulary, score_documents, train_network, training_batches
 from candlepath.llm.quality import fit_quality, score_quality
 
 
@@ -61,9 +62,11 @@ def test_every_word_is_trained_on_once(spark):
     assert all(len(context) == len(words) for context, words in batches)
 
 
-def test_rare_words_have_their_own_probability(spark):
+@pytest.mark.parametrize("known_words", [0, SYMBOLS + 600, KNOWN_WORDS])
+def test_rare_words_have_their_own_probability(spark, known_words):
     counts = {f"often{i}": 9 for i in range(SYMBOLS)} | {f"rare{i}": 1 + i % 4 for i in range(2000)}
-    vocabulary = learn_vocabulary(spark.createDataFrame([(f"{w} " * n,) for w, n in counts.items()], "text string"))
+    vocabulary = learn_vocabulary(spark.createDataFrame([(f"{w} " * n,) for w, n in counts.items()], "text string"), known_words)
+    assert len(vocabulary.known) == {0: 0, KNOWN_WORDS: len(counts)}.get(known_words, SYMBOLS + 500)
     asked = ["often1", *(f"rare{i}" for i in range(8)), "never", "rare3 never rare3", "rare3 never rare3"]
     docs = frame(spark, [(min(i, 10), t) for i, t in enumerate(asked)])
     found = score_documents(docs, vocabulary, WindowNetwork(vocabulary.share)).collect()
