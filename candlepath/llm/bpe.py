@@ -28,7 +28,7 @@ KNOWN_IDS = 2 << 20
 #: Pairs looked up, and parts of texts whose ids are put together, at a time.
 GATHER = 1 << 18
 #: Bytes of text encoded together; more would save some time and cost memory.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 #: Bytes that are, or may begin, white space other than a plain space.
 _ODD_SPACE = np.isin(np.arange(256), [*range(9, 14), 0xC2, 0xE1, 0xE2, 0xE3])
 

@@ -8,7 +8,9 @@ are ruled out before any product:
 2. Linked sets differ in at most ``s`` shingles, a bound that follows from their
    sizes.  The columns are dealt into more than ``s`` blocks, so linked sets agree
    entirely in one block at least.  Only rows that agree in a block are candidates.
-3. Each connected group of candidates is multiplied in row blocks, and pairs whose
+3. Large groups of candidates are divided by their rarest columns: linked sets
+   share one of them, and sets that only have common passages in common don't.
+4. Each connected group of candidates is multiplied in row blocks, and pairs whose
    overlap stays below the bound from their sizes are discarded.
 
 The blocks of step 2 are compared by hash.  Every slice of the input sends one row
@@ -24,7 +26,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlepath.llm.components import connected_components
@@ -34,6 +36,8 @@ from candlepath.session import materialize, read_table
 
 #: Rows of the matrix that one task multiplies at a time.
 ROW_BLOCK = 512
+#: How often the sets of a large group are dealt into row blocks, each time with other neighbours.
+DEALS = 3
 #: Columns of a dense piece of the matrix.
 COLUMN_BLOCK = 8192
 #: Block hashes that a task gathers before it sends them on.
@@ -276,17 +280,49 @@ def _multiply(percent: int):
 EDGES = "a long, b long"
 
 
+def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = np.array([len(x.as_py()) // 8 for x in batch.column("grams")], np.int64)
+        grams = np.frombuffer(b"".join(x.as_py() for x in batch.column("grams")), np.int64)
+        arrays = [np.repeat(batch.column(c).to_numpy(), sizes) for c in ("component", "node")]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), pa.array(np.repeat(sizes, sizes)), pa.array(grams)], names=["component", "node", "size", "gram"])
+
+
+def _divide(large: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
+    """Divide groups so that linked sets stay together: ``node, component, members`` of sets that may have a link.
+
+    With the columns of every set in one order, rarest first, linked sets share one
+    of their first ``size - ceil(size * percent / 100) + 1`` columns.
+    """
+    columns = large.select("component", "node", "grams").mapInArrow(_columns, "component long, node long, size long, gram long")
+    met = columns.groupBy("component", "gram").agg(F.count("*").alias("n")).where("n > 1")
+    shared = columns.join(met, ["component", "gram"])
+    of_set = Window.partitionBy("node")
+    # Columns that no other set has come first in the order, and link nothing.
+    place = F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("n", "gram"))
+    first = shared.withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    first = materialize(first.select("component", "gram", "node"), spark, "rare-columns")
+    low = first.groupBy("component", "gram").agg(F.min("node").alias("b"))
+    groups = connected_components(first.join(low, ["component", "gram"]).select(F.col("node").alias("a"), "b"), spark)
+    return groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
+
+
 def _links(sets: DataFrame, groups: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
     """Edges that connect linked sets.  ``sets``: node, grams; ``groups``: node, component, members.
 
-    Groups of up to ROW_BLOCK sets are multiplied at once.  Larger ones are cut
-    into blocks that all hold the group's first set as well, which connects nearly
-    all near copies.  Whatever is then not connected with the largest part of its
-    group is multiplied with the whole group.
+    Groups of up to ROW_BLOCK sets are multiplied at once.  Larger ones are divided
+    if possible, and cut into blocks several times over.  All blocks hold the group's
+    first set as well, which connects nearly all near copies.  Whatever is then not
+    connected with the largest part of its group is multiplied with the whole group.
     """
     rows = materialize(sets.join(groups, "node"), spark, "candidate-sets")
+    large = rows.where(F.col("members") > ROW_BLOCK)
+    if not large.isEmpty():
+        divided = materialize(large.select("node", "grams").join(_divide(large, spark, percent), "node"), spark, "divided-sets")
+        rows = rows.where(F.col("members") <= ROW_BLOCK).unionByName(divided)
     blocks = F.ceil(F.col("members") / ROW_BLOCK).cast("int")
-    dealt = rows.select("component", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), "node", "grams", F.lit(False).alias("pivot"))
+    deals = F.explode(F.sequence(F.lit(0), F.when(blocks > 1, DEALS - 1).otherwise(0))).alias("deal")
+    dealt = rows.select("*", deals).select("component", (F.col("deal") * blocks + F.pmod(F.xxhash64("node", "deal"), blocks)).cast("int").alias("block"), "node", "grams", F.lit(False).alias("pivot"))
     first = rows.where((F.col("node") == F.col("component")) & (blocks > 1))
     first = first.select("component", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "node", "grams", F.lit(False).alias("pivot"))
     within = dealt.union(first).groupBy("component", "block").applyInArrow(_multiply(percent), EDGES)

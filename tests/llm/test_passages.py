@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from corpus import frame, lower, passages
 
+from candlepath import session
 from candlepath.llm import decontamination, shingle_join
 from candlepath.llm.decontamination import find_benchmark_text
 from candlepath.llm.shingle_join import keep_one_copy, link_documents
@@ -59,6 +60,24 @@ def test_near_copies_are_grouped(spark, monkeypatch, size, percent, rows):
     assert {r[0]: (r[1], r[2]) for r in found.select("row.doc_id", "n_shingles", "component_id").collect()} == groups(texts, size, percent)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_with_the_whole_group(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "ROW_BLOCK", 4)
+    written = {}
+
+    def materialize(df, spark, purpose):
+        found = session.materialize(df, spark, purpose)
+        written[purpose] = found.count()
+        return found
+
+    monkeypatch.setattr(shingle_join, "materialize", materialize)
+    shared = " ".join(f"s{k}" for k in range(40))
+    texts = [(i, f"{shared} " + " ".join(f"w{i // 2}x{k}" for k in range(36)) + f" end{i}") for i in range(60)]
+    found = link_documents(frame(spark, texts), spark).select("row.doc_id", "n_shingles", "component_id").collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == groups(texts, 5, 80)
+    assert written["candidate-sets"] == 60
+    assert written.get("apart", 0) == 0
+
+
 def test_one_copy_of_each_group_stays(spark):
     texts = [(3, "a b c d e f"), (2, "A b c d e f"), (2, "A b c d e f"), (5, None), (6, "other words")]
     kept = keep_one_copy(frame(spark, texts), spark).select("row.doc_id").collect()
