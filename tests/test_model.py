@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import threading
 
 import pytest
 
@@ -94,3 +95,16 @@ def test_cross_validation_reports_each_fold_and_the_mean(spark):
     assert sorted(k for k in out if k is not None) == [0, 1, 2, 3, 4]
     assert out[None].rows == 200
     assert out[None].accuracy == pytest.approx(sum(out[k].accuracy for k in range(5)) / 5)
+
+
+def test_cross_validation_fits_small_folds_side_by_side(spark, monkeypatch):
+    # No fit starts before all five have been asked for.
+    together, fit = threading.Barrier(5, timeout=60), md.fit_classifier
+
+    def waiting(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(md, "fit_classifier", waiting)
+    found = md.cross_validate(_rows(spark), ["signal", "noise"], SMALL | {"n_estimators": 2}).collect()
+    assert [(r.fold, r.rows) for r in found] == [(0, 80), (1, 80), (2, 80), (3, 80), (4, 80), (None, 400)]
