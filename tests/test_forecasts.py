@@ -18,6 +18,25 @@ def test_forecast_without_a_bundle_fails(spark, data_dir, job):
         job(spark, f"{data_dir}/sf0.001", run_dir(spark, "no-bundle"))
 
 
+@pytest.mark.parametrize("job", [
+    modeling.forecast_latest_bars, modeling.score_direction, modeling.model_save_load,
+    modeling.cross_validate_direction_model, modeling.select_features])
+def test_training_takes_the_rows_that_the_job_has_prepared(spark, data_dir, monkeypatch, job):
+    class Reached(Exception):
+        pass
+
+    def training(spark, root, prepared=None):
+        assert prepared is rows
+        raise Reached
+
+    rows = spark.range(1)
+    monkeypatch.setattr(modeling.dataset, "prepared_unscaled", lambda *_: rows)
+    monkeypatch.setattr(modeling, "modelling_rows", training)
+    monkeypatch.setattr(modeling, "bundle_path", lambda *_: run_dir(spark, "no-bundle"))
+    with pytest.raises(Reached):
+        job(spark, f"{data_dir}/sf0.001")
+
+
 def test_hours_do_not_follow_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     rows = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30),)], "ts timestamp_ntz")
