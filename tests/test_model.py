@@ -8,6 +8,7 @@ import tempfile
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlepath.operators import model as md
 from candlepath.operators import scaling as sc
@@ -108,3 +109,30 @@ def test_cross_validation_fits_small_folds_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(md, "fit_classifier", waiting)
     found = md.cross_validate(_rows(spark), ["signal", "noise"], SMALL | {"n_estimators": 2}).collect()
     assert [(r.fold, r.rows) for r in found] == [(0, 80), (1, 80), (2, 80), (3, 80), (4, 80), (None, 400)]
+
+
+def test_cross_validation_fits_over_few_partitions(spark, monkeypatch):
+    # Every job of a fit has a task per partition, so a table cached in many tiny ones must not pass them on.
+    seen, fit = [], md.fit_classifier
+
+    def counting(rows, *args):
+        seen.append(rows.rdd.getNumPartitions())
+        return fit(rows, *args)
+
+    monkeypatch.setattr(md, "fit_classifier", counting)
+    md.cross_validate(_rows(spark).repartition(64).cache(), ["signal", "noise"], SMALL | {"n_estimators": 1}).collect()
+    assert len(seen) == 5 and max(seen) <= spark.sparkContext.defaultParallelism
+
+
+def test_the_scaler_has_as_many_aggregates_for_many_features_as_for_few(spark, capsys):
+    def aggregates(n):
+        sc.fit_scaler(spark.range(3).select(*[(F.col("id") * i).alias(f"f{i}") for i in range(n)]), [f"f{i}" for i in range(n)]).explain()
+        return capsys.readouterr().out.count("stddev_pop(")
+
+    assert 0 < aggregates(20) == aggregates(2)
+
+
+def test_the_scaler_keeps_features_without_values(spark):
+    rows = spark.createDataFrame([(1.0, None, 5.0), (3.0, None, 5.0), (None, None, 5.0)], "a DOUBLE, b DOUBLE, c DOUBLE")
+    assert [tuple(r) for r in sc.fit_scaler(rows, ["a", "b", "c"]).collect()] == [(1, "a", 2.0, 1.0), (2, "b", None, None), (3, "c", 5.0, 1.0)]
+    assert [tuple(r) for r in sc.fit_scaler(rows.limit(0), ["a"]).collect()] == [(1, "a", None, None)]
