@@ -7,7 +7,8 @@ count for it.  So a trade stamped far ahead only opens a bar of its own, and clo
 no other.
 
 Each bar is a few running values in keyed state with a timer; it is written when the
-timer fires and never changes afterwards.  Repeated deliveries are dropped with state
+timer fires and never changes afterwards.  The bars of an hour share a few states, since a
+call for every single bar would take longer than its trades do.  Repeated deliveries are dropped with state
 keyed by trade.  Bars that are still open can be read from the checkpoint.
 """
 
@@ -17,6 +18,7 @@ import datetime as dt
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -32,9 +34,20 @@ HOUR_MS = 3_600_000
 TRAIL_MS = 1_000
 BAR_COLUMNS = ("instrument_id", "bar_ts", "open", "high", "low", "close", "volume", "trades")
 VALUES = "open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, trades BIGINT"
-STATE = f"{VALUES}, first_us BIGINT, first_id BIGINT, last_us BIGINT, last_id BIGINT"
-LATE_STATE = "late_trades BIGINT, late_volume DOUBLE"
+STATE = f"instrument_id BIGINT, {VALUES}, first_us BIGINT, first_id BIGINT, last_us BIGINT, last_id BIGINT"
+LATE_STATE = "instrument_id BIGINT, late_trades BIGINT, late_volume DOUBLE"
 EMITTED = f"instrument_id BIGINT, hour BIGINT, {VALUES}, arrived_ms BIGINT"
+#: So many states hold the instruments of an hour.
+PARTS = 16
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _lists(schema: str) -> str:
+    """The schema of a state that holds the rows of ``schema`` as one list per column."""
+    return ", ".join("{} ARRAY<{}>".format(*field.split()) for field in schema.split(", "))
 
 
 def epoch(unit: str, ts: Column) -> Column:
@@ -57,30 +70,49 @@ def counted(trades: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return trades.where(instant(F.col("received_at")) <= latest_arrival(trades, lateness))
 
 
+def _held(state: GroupState, schema: str) -> list[pd.DataFrame]:
+    """What a state holds, one row per instrument."""
+    return [pd.DataFrame(dict(zip(_names(schema), state.get)))] if state.exists else []
+
+
+def _hold(state: GroupState, rows: pd.DataFrame) -> None:
+    state.update(tuple(rows[c].tolist() for c in rows.columns))
+
+
+def _merged(bars: pd.DataFrame) -> pd.DataFrame:
+    """One bar per instrument from bars of parts of its trades."""
+    values = {c: bars[c].to_numpy() for c in bars.columns}
+    early = np.lexsort([values[c] for c in ("first_id", "first_us", "instrument_id")])
+    late = np.lexsort([values[c] for c in ("last_id", "last_us", "instrument_id")])
+    ids = values["instrument_id"][early]
+    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    ends = np.r_[starts[1:], len(ids)] - 1
+    found = {c: values[c][early][starts] for c in ("instrument_id", "open", "first_us", "first_id")}
+    found |= {c: values[c][late][ends] for c in ("close", "last_us", "last_id")}
+    found |= {c: over.reduceat(values[c][early], starts)
+              for c, over in (("high", np.maximum), ("low", np.minimum), ("trades", np.add))}
+    sizes = values["volume"][early].tolist()
+    # Python's own sum loses less to rounding than an array's.
+    found["volume"] = [sum(sizes[a : b + 1]) for a, b in zip(starts, ends)]
+    return pd.DataFrame(found)[_names(STATE)]
+
+
 def _bar(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add trades to the values of their instrument and hour, or write them when the timer fires."""
+    """Add trades to the bars of their hour, or write these when the timer fires."""
     if state.hasTimedOut:
-        values = state.get[:6]
-        arrived = state.getCurrentWatermarkMs() + TRAIL_MS
+        bars = _held(state, STATE)[0].assign(hour=key[0], arrived_ms=state.getCurrentWatermarkMs() + TRAIL_MS)
         state.remove()
-        yield pd.DataFrame([(*key, *values, arrived)], columns=["instrument_id", "hour", "open", "high", "low", "close", "volume", "trades", "arrived_ms"])
+        yield bars[_names(EMITTED)]
         return
-    bar = list(state.get) if state.exists else None
+    bars = _held(state, STATE)
     for trades in batches:
-        trades = trades.sort_values(["ts_us", "trade_id"])
-        price, size, us, ids = (trades[c].tolist() for c in ("price", "size", "ts_us", "trade_id"))
-        new = [price[0], max(price), min(price), price[-1], sum(size), len(size), us[0], ids[0], us[-1], ids[-1]]
-        if bar is None:
-            bar = new
-            continue
-        if new[6:8] < bar[6:8]:
-            bar[0], bar[6:8] = new[0], new[6:8]
-        if new[8:] > bar[8:]:
-            bar[3], bar[8:] = new[3], new[8:]
-        bar[1], bar[2] = max(bar[1], new[1]), min(bar[2], new[2])
-        bar[4], bar[5] = bar[4] + new[4], bar[5] + new[5]
-    state.update(tuple(bar))
-    closes = (int(key[1]) + 2) * HOUR_MS  # the hour's end plus the lateness
+        price, us, ids = trades["price"], trades["ts_us"], trades["trade_id"]
+        single = pd.DataFrame({
+            "instrument_id": trades["instrument_id"], "open": price, "high": price, "low": price, "close": price,
+            "volume": trades["size"], "trades": 1, "first_us": us, "first_id": ids, "last_us": us, "last_id": ids})
+        bars = [_merged(pd.concat([*bars, single]))]
+    _hold(state, bars[0])
+    closes = (int(key[0]) + 2) * HOUR_MS  # the hour's end plus the lateness
     state.setTimeoutTimestamp(max(closes - TRAIL_MS - 1, state.getCurrentWatermarkMs() + 1))
 
 
@@ -90,11 +122,14 @@ def _arrivals(trades: DataFrame) -> DataFrame:
 
 
 def _by_hour(trades: DataFrame) -> GroupedData:
-    """Each trade once, grouped by instrument and hour."""
+    """Each trade once, grouped by hour and part of the instruments."""
     rows = trades.select(
         "trade_id", "instrument_id", "arrived", "price", "size",
         epoch("MICROSECOND", F.col("ts")).alias("ts_us"), epoch("HOUR", rs.start_of("hour", F.col("ts"))).alias("hour"))
-    return rows.dropDuplicatesWithinWatermark(["trade_id"]).groupBy("instrument_id", "hour")
+    once = rows.dropDuplicatesWithinWatermark(["trade_id"])
+    # A missing id sorts after all others of its moment.
+    once = once.withColumns({"trade_id": F.coalesce("trade_id", F.lit(2**63 - 1)), "part": F.pmod(F.hash("instrument_id"), F.lit(PARTS))})
+    return once.groupBy("hour", "part")
 
 
 def hourly_bars_stream(trades: DataFrame) -> DataFrame:
@@ -102,15 +137,16 @@ def hourly_bars_stream(trades: DataFrame) -> DataFrame:
     arrivals = _arrivals(trades)
     # Compared with the clock's own column, since Spark applies other filters before it reads the clock.
     on_time = arrivals.where(F.col("arrived") <= latest_arrival(arrivals))
-    return _by_hour(on_time).applyInPandasWithState(_bar, EMITTED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _by_hour(on_time).applyInPandasWithState(_bar, EMITTED, _lists(STATE), "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count trades in the state of their instrument and hour; nothing is written."""
-    number, volume = state.get if state.exists else (0, 0.0)
+    """Count trades per instrument in the state of their hour; nothing is written."""
+    counts = _held(state, LATE_STATE)
     for trades in batches:
-        number, volume = number + len(trades), volume + float(trades["size"].sum())
-    state.update((number, volume))
+        single = pd.DataFrame({"instrument_id": trades["instrument_id"], "late_trades": 1, "late_volume": trades["size"]})
+        counts = [pd.concat([*counts, single]).groupby("instrument_id", as_index=False).sum()]
+    _hold(state, counts[0])
     yield from ()
 
 
@@ -118,7 +154,7 @@ def late_trades_stream(trades: DataFrame) -> DataFrame:
     """A stream that keeps counts of the valid trades that arrive too late, per instrument and hour, in its state."""
     arrivals = _arrivals(trades)
     late = _by_hour(arrivals.where(F.col("arrived") > latest_arrival(arrivals)))
-    return late.applyInPandasWithState(_late, "hour BIGINT", LATE_STATE, "append", GroupStateTimeout.NoTimeout)
+    return late.applyInPandasWithState(_late, "hour BIGINT", _lists(LATE_STATE), "append", GroupStateTimeout.NoTimeout)
 
 
 def read_feed(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -182,7 +218,9 @@ def _state(spark: SparkSession, checkpoint: str) -> DataFrame:
     operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'applyInPandasWithState'")
     operator = operators.select("operatorId").first().operatorId
     state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-    return state.select("key.instrument_id", _since_1970("HOUR", F.col("key.hour")).alias("bar_ts"), "value.groupState.*")
+    held = state.select(_since_1970("HOUR", F.col("key.hour")).alias("bar_ts"), "value.groupState.*")
+    rows = held.select("bar_ts", F.inline(F.arrays_zip(*held.columns[1:])))
+    return rows.select("instrument_id", "bar_ts", *held.columns[2:])
 
 
 def open_bars(spark: SparkSession, checkpoint: str) -> DataFrame:

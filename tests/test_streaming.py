@@ -98,3 +98,14 @@ def test_a_trade_stamped_far_ahead_closes_no_other_bar(spark):
         "2025-06-20T11:00:00": (20.0, 21.0, 20.0, 21.0, 2.0, 2),
         "2031-01-01T00:00:00": (99.0, 99.0, 99.0, 99.0, 1.0, 1),
     }
+
+
+def test_the_bars_of_an_hour_share_a_few_states(spark):
+    # Made-up trades: one of each of 200 instruments in one hour.
+    feed = _feed(spark, [(i, "10:00:00", "10:00:01", i) for i in range(1, 201)]).withColumn("instrument_id", F.col("trade_id"))
+    base = tempfile.mkdtemp(prefix="run-")
+    feed.write.parquet(f"{base}/feed")
+    tb.run_hourly_bars(spark, f"{base}/feed", f"{base}/bars", f"{base}/checkpoint")
+    operator = spark.read.format("state-metadata").load(f"{base}/checkpoint").where("operatorName = 'applyInPandasWithState'").first().operatorId
+    assert spark.read.format("statestore").option("operatorId", operator).load(f"{base}/checkpoint").count() <= 16
+    assert sorted((r.instrument_id, r.open, r.trades) for r in tb.open_bars(spark, f"{base}/checkpoint").collect()) == [(i, i, 1) for i in range(1, 201)]
