@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlepath.operators import resample as rs
+from candlepath.session import run_dir
 
 LATENESS = "1 hour"
 HOUR_MS = 3_600_000
@@ -38,7 +40,11 @@ STATE = f"instrument_id BIGINT, {VALUES}, first_us BIGINT, first_id BIGINT, last
 LATE_STATE = "instrument_id BIGINT, late_trades BIGINT, late_volume DOUBLE"
 EMITTED = f"instrument_id BIGINT, hour BIGINT, {VALUES}, arrived_ms BIGINT"
 #: So many states hold the instruments of an hour.
-PARTS = 16
+PARTS = 2
+#: Messages of a delivered file at most, about.
+FILE_MESSAGES = 2_000_000
+#: A batch of messages is shared among partitions of state that take about so many each.
+STATE_MESSAGES = 10_000
 
 
 def _names(schema: str) -> list[str]:
@@ -170,30 +176,74 @@ def read_feed(spark: SparkSession, source: str, max_files: int | None = None) ->
     return reader.parquet(source)
 
 
-def run_to_end(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Process everything that is now available and stop; another run continues from ``checkpoint``."""
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", sink)
-             .trigger(availableNow=True).start())
+def run_to_end(stream: DataFrame, sink: str, checkpoint: str, partitions: int | None = None) -> None:
+    """Process everything that is now available and stop; another run continues from ``checkpoint``.
+
+    The first run settles the number of partitions of the state: the session's, or ``partitions`` if that is less.
+    """
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", sink).trigger(availableNow=True))
+    try:
+        conf.set(name, min(int(usual), partitions or int(usual)))
+        query = writer.start()  # takes its own copy of the settings
+    finally:
+        conf.set(name, usual)
     query.awaitTermination()
 
 
 def run_hourly_bars(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, run: int = 1) -> None:
+                    max_files_per_trigger: int | None = None, run: int = 1, partitions: int | None = None) -> None:
     """Add the bars that are final by now to ``sink``, marked with the number of this run."""
     bars = hourly_bars_stream(read_feed(spark, source, max_files_per_trigger))
-    run_to_end(bars.withColumn("run", F.lit(run)), sink, checkpoint)
+    run_to_end(bars.withColumn("run", F.lit(run)), sink, checkpoint, partitions)
+
 
+def _whole_seconds(spark: SparkSession, folder: str) -> bool:
+    """Whether the times of a folder's files have no fractions of a second."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.where(F.date_format("modificationTime", "SSS") != "000").isEmpty()
 
-def run_daily_batches(spark: SparkSession, trades: DataFrame, days: list[dt.date], folder: str, run: int = 1) -> None:
+
+def _deliver(messages: DataFrame, feed: str, files: int) -> None:
+    """Add messages to a feed as exactly so many files."""
+    count = lambda: len(messages.sparkSession.read.schema(messages.schema).parquet(feed).inputFiles())
+    before = 0
+    if files > 1:
+        try:
+            before = count()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    messages.repartition(files).write.mode("append").parquet(feed)
+    # Few messages leave some files out; files without rows take their place.
+    for _ in range(before + files - count() if files > 1 else 0):
+        messages.limit(0).write.mode("append").parquet(feed)
+
+
+def run_daily_batches(spark: SparkSession, trades: DataFrame, days: list[dt.date], folder: str, run: int = 1,
+                      file_messages: int = FILE_MESSAGES) -> None:
     """Deliver the messages of each day of arrival to the stream kept in ``folder``, one batch a day, and stop.
 
+    One query takes all the days, since each start and stop costs more than a day's trades.
     Another call with later days continues from the checkpoint.
     """
+    if not days:
+        return
     feed, sink, checkpoint = (os.path.join(folder, part) for part in ("feed", "bars", "checkpoint"))
-    for day in days:
-        trades.where(F.to_date("received_at") == F.lit(day)).write.mode("append").parquet(feed)
-        run_hourly_bars(spark, feed, sink, checkpoint, run=run)
+    dated = trades.withColumn("arrival_day", F.to_date("received_at"))
+    most = dated.groupBy("arrival_day").count().agg(F.max("count")).first()[0] or 0
+    by_day = run_dir(spark, "arrivals")
+    dated.where(F.col("arrival_day").isin(days)).write.partitionBy("arrival_day").parquet(by_day)
+    stored = spark.read.schema(dated.schema).parquet(by_day)
+    files = max(1, -(-most // file_messages))
+    wait = _whole_seconds(spark, by_day)
+    for day in sorted(days):
+        if wait:  # since the stream reads files in the order of their times
+            time.sleep(1 - time.time() % 1)
+        _deliver(stored.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day"), feed, files)
+    run_hourly_bars(spark, feed, sink, checkpoint, files, run, max(1, -(-most // STATE_MESSAGES)))
 
 
 def _since_1970(unit: str, n: Column) -> Column:

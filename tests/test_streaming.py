@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -109,3 +110,22 @@ def test_the_bars_of_an_hour_share_a_few_states(spark):
     operator = spark.read.format("state-metadata").load(f"{base}/checkpoint").where("operatorName = 'applyInPandasWithState'").first().operatorId
     assert spark.read.format("statestore").option("operatorId", operator).load(f"{base}/checkpoint").count() <= 16
     assert sorted((r.instrument_id, r.open, r.trades) for r in tb.open_bars(spark, f"{base}/checkpoint").collect()) == [(i, i, 1) for i in range(1, 201)]
+
+
+def test_one_query_takes_a_batch_for_each_day_of_arrival(spark):
+    # Made-up trades on three days, more on the second; each day is delivered in files of two trades.
+    days = [dt.date(2025, 6, d) for d in (20, 21, 22)]
+    at = ["2025-06-20 10:00:00", *(f"2025-06-21 {h}:00:00" for h in (10, 11, 12, 13, 14)), "2025-06-22 10:00:00"]
+    feed = _feed(spark, [(i, t, t, i) for i, t in enumerate(at, start=1)])
+    base = tempfile.mkdtemp(prefix="run-")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    tb.run_daily_batches(spark, feed, days[:2], base, run=1, file_messages=2)
+    tb.run_daily_batches(spark, feed, days[2:], base, run=2, file_messages=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    written = {r.bar_ts.isoformat(): (r.arrived.date(), r.run) for r in tb.emitted_bars(spark, f"{base}/bars").collect()}
+    assert written == {"2025-06-20T10:00:00": (days[1], 1), **{f"2025-06-21T{h}:00:00": (days[1], 1) for h in (10, 11, 12)},
+                       "2025-06-21T13:00:00": (days[2], 2), "2025-06-21T14:00:00": (days[2], 2)}
+    assert [r.bar_ts.isoformat() for r in tb.open_bars(spark, f"{base}/checkpoint").collect()] == ["2025-06-22T10:00:00"]
+    # A day's batch, and one more at the end of each run for the bars that it closed.
+    batches = [int(name) for name in os.listdir(f"{base}/checkpoint/commits") if name.isdigit()]
+    assert len(batches) == 5
