@@ -173,17 +173,25 @@ class Encoder:
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts in one array, and the number of each part's ids."""
         pieces, owner, fixed = [], [], []
-        for i, part in enumerate(parts):
+        runs = [(i, i + 1) for i in range(len(parts))] if self.words else self._joined(parts)
+        for a, b in runs:
+            part = parts[a] if b - a == 1 else "".join(parts[a:b])
             if "<|" in part and self.split_special.search(part):
                 for text in self.split_special.split(part):
                     found = [text] if text in self.special else self._pieces(text)
                     fixed += [len(pieces) + k for k in range(len(found)) if text in self.special]
                     pieces += found
-                    owner += [i] * len(found)
+                    owner += [a] * len(found)
+            elif b - a == 1:
+                found = self._pieces(part)
+                pieces += found
+                owner += [a] * len(found)
             else:
                 found = self._pieces(part)
                 pieces += found
-                owner += [i] * len(found)
+                # The pieces hold every letter of the text, so their ends tell the parts apart.
+                ends = np.cumsum(np.fromiter(map(len, parts[a:b]), np.int64, b - a))
+                owner += (a + np.searchsorted(ends, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))).tolist()
         if not pieces:
             return np.zeros(0, np.int32), np.zeros(len(parts), np.int64)
         special = [self.special[pieces[k]] for k in fixed]
@@ -193,6 +201,18 @@ class Encoder:
         ids[bounds[fixed]] = special
         return ids, np.bincount(owner, np.diff(bounds), len(parts)).astype(np.int64)
 
+    def _joined(self, parts: list[str]) -> list[tuple[int, int]]:
+        """Runs of parts that can be split as one text, since each begins with a space before a word."""
+        alone = [i for i, p in enumerate(parts) if p[:1] != " " or len(p) < 2 or p[1].isspace() or "<|" in p]
+        runs, begin = [], 0
+        for i in [*alone, len(parts)]:
+            if begin < i:
+                runs.append((begin, i))
+            if i < len(parts):
+                runs.append((i, i + 1))
+            begin = i + 1
+        return runs
+
     def _pieces(self, text: str) -> list[str]:
         if self.words:
             text = unicodedata.normalize("NFC", text)

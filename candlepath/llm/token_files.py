@@ -46,15 +46,18 @@ class WaveletMatrix:
         planes, ranks, zeros = [], [], []
         ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
         for level in reversed(range(width)):
-            bits = (ids >> level & 1).astype(bool)
+            bits = (ids & ids.dtype.type(1 << level)) != 0
             plane = np.packbits(bits, bitorder="little")
             planes.append(plane.tobytes())
             blocks = np.append(plane, np.zeros(-len(plane) % (RANK_BITS // 8), np.uint8)).reshape(-1, RANK_BITS // 8)
             ones = np.bitwise_count(blocks.view(np.uint64)).sum(1, dtype=np.uint32)
             ranks.append(np.append(np.uint32(0), np.cumsum(ones, dtype=np.uint32)).tobytes())
-            low = ids[~bits]
+            # Positions, since selecting by the bits themselves takes longer.
+            low, above = np.flatnonzero(~bits), np.empty_like(ids)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[bits]])
+            np.take(ids, low, out=above[: len(low)], mode="clip")
+            np.take(ids, np.flatnonzero(bits), out=above[len(low) :], mode="clip")
+            ids = above
         return cls(len(ids), planes, ranks, zeros)
 
     def _ones(self, level: int, end: int) -> int:
@@ -106,8 +109,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.zeros))):
             bits = np.unpackbits(self.planes[level], count=self.size, bitorder="little").astype(bool)
             above = np.empty(self.size, kind)
-            above[~bits] = values[: self.zeros[level]]
-            above[bits] = values[self.zeros[level] :] | kind(1 << len(self.zeros) - 1 - level)
+            above[np.flatnonzero(~bits)] = values[: self.zeros[level]]
+            above[np.flatnonzero(bits)] = values[self.zeros[level] :] | kind(1 << len(self.zeros) - 1 - level)
             values = above
         return values
 

@@ -51,6 +51,18 @@ def test_known_parts_and_blocks_leave_ids_unchanged(monkeypatch):
         assert found == [library.encode(t, add_special_tokens=False).ids for t in texts[start : start + 9]]
 
 
+def test_parts_are_split_together():
+    """Made-up words take few calls of the pattern, not one each, and keep their ids."""
+    text = " ".join(f"w{i}'s, é{i}" for i in range(300)) + " \n"
+    encoder = Encoder(tokenizer_file(FILES[1]))
+    calls, split = [], encoder._pieces
+    encoder._pieces = lambda part: calls.append(part) or split(part)
+    found = encoder.encode(pa.array([text, text[1:]]))[0].tolist()
+    library = Tokenizer.from_file(tokenizer_file(FILES[1]))
+    assert found == [i for t in (text, text[1:]) for i in library.encode(t, add_special_tokens=False).ids]
+    assert len(calls) < 10
+
+
 def regular_words(rounds):
     """Two different words of one length, made by a rule under which sums of powers come out equal."""
     a, b = "a", "b"
