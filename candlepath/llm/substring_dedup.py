@@ -28,6 +28,8 @@ from candlepath.llm.words import SpanHasher, find_words, mix, slices, tidy, word
 from candlepath.session import materialize, read_table
 
 KMER = 12
+#: Bytes of text handled together; several arrays of numbers are made for every word.
+TEXT_BYTES = 1 << 20
 
 PATHS = "kmer long, path long, k1 long, k2 long, start int, windows int"
 
@@ -49,7 +51,7 @@ def _selected(spans: SpanHasher, n_words: int, window: int, kmer: int) -> tuple[
 def _paths(window: int, kmer: int):
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             words = find_words(batch.column("text"))
             starts = words.starts_of(window)
             if not len(starts):
@@ -85,7 +87,7 @@ def _windows(window: int):
 
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             words = find_words(batch.column("text"))
             spans = SpanHasher(words.hashes)
             listed = batch.column("paths")
@@ -146,7 +148,7 @@ def repeated_spans(docs: DataFrame, spark: SparkSession, window: int = 35, kmer:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         texts, spans = batch.column("text"), batch.column("spans")
         data, starts, ends, bounds = word_places(texts)
         kept, removed = texts.to_pylist(), np.zeros(batch.num_rows, np.int64)

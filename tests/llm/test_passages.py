@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from corpus import frame, lower, passages
 
 from candlepath import session
-from candlepath.llm import decontamination, shingle_join
+from candlepath.llm import decontamination, shingle_join, substring_dedup
 from candlepath.llm.decontamination import find_benchmark_text
 from candlepath.llm.shingle_join import keep_one_copy, link_documents
 from candlepath.llm.substring_dedup import remove_repeats
@@ -108,3 +110,15 @@ def test_benchmark_words_are_found(spark, monkeypatch, chars):
     assert {r.row.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == want
     for r in found:
         assert sum(len(word.findall(lower(r.text[s.start : s.end]))) for s in r.spans) == r.n_hit
+
+
+def test_memory_for_paths_does_not_grow_with_the_batch():
+    # Made-up texts, 4 MB in one batch.
+    texts = [" ".join(f"w{i}" for i in range(2000))] * 400
+    batch = pa.RecordBatch.from_pydict({"k1": list(range(400)), "k2": [0] * 400, "text": texts})
+    tracemalloc.start()
+    found = sum(b.num_rows for b in substring_dedup._paths(35, substring_dedup.KMER)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 0
+    assert peak < 45 << 20
