@@ -112,10 +112,32 @@ def _windows(window: int):
     return run
 
 
+SPANS = "k1 long, k2 long, spans array<struct<start:int,length:int>>"
+
+
+@tidy
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put spans of a document that overlap or touch together."""
+    for batch in batches:
+        listed = batch.column("spans")
+        row = np.repeat(np.arange(batch.num_rows, dtype=np.int64), np.diff(listed.offsets.to_numpy()))
+        start, length = (listed.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+        begin = (row << 32) + start
+        order = np.argsort(begin, kind="stable")
+        begin, reach = begin[order], np.maximum.accumulate((begin + length)[order])
+        first = np.flatnonzero(np.append(True, begin[1:] > reach[:-1])[: len(begin)])
+        start, end = begin[first], reach[np.append(first[1:], len(begin))[: len(first)] - 1]
+        parts = [pa.array(x.astype(np.int32)) for x in (start & 0xFFFFFFFF, end - start)]
+        offsets = np.searchsorted(start >> 32, np.arange(batch.num_rows + 1)).astype(np.int32)
+        spans = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(parts, ["start", "length"]))
+        yield pa.RecordBatch.from_arrays([batch.column("k1"), batch.column("k2"), spans], names=["k1", "k2", "spans"])
+
+
 def repeated_spans(docs: DataFrame, spark: SparkSession, window: int = 35, kmer: int = KMER) -> DataFrame:
     """Word ranges covered by repeated windows: ``k1, k2`` of the document row and ``spans`` of (start, length).
 
-    ``docs`` has the columns of ``with_row_key``.  Spans may overlap.
+    ``docs`` has the columns of ``with_row_key``.  Spans of a document neither overlap nor touch, so
+    the table stays small beside the texts that it is joined to.
     """
     kmer = min(kmer, window)
     paths = materialize(docs.mapInArrow(_paths(window, kmer), PATHS), spark, "repeated-paths")
@@ -144,7 +166,7 @@ def repeated_spans(docs: DataFrame, spark: SparkSession, window: int = 35, kmer:
     )
     again = windows.groupBy("kmer", "content").agg(F.count("*").alias("n")).where("n > 1").select("kmer", "content")
     partly = windows.where("once").join(again, ["kmer", "content"]).select("k1", "k2", F.struct("start", F.lit(window).alias("length")).alias("span"))
-    return whole.unionByName(partly).groupBy("k1", "k2").agg(F.collect_list("span").alias("spans"))
+    return whole.unionByName(partly).groupBy("k1", "k2").agg(F.collect_list("span").alias("spans")).mapInArrow(_joined, SPANS)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from candlepath.llm import decontamination, shingle_join, substring_dedup
 from candlepath.llm.decontamination import find_benchmark_text
 from candlepath.llm.shingle_join import keep_one_copy, link_documents
 from candlepath.llm.substring_dedup import remove_repeats
+from candlepath.llm.tables import keyed_rows
 
 
 @pytest.mark.parametrize("window", [35, 5])
@@ -37,6 +38,13 @@ def test_repeated_rows_are_copies_of_each_other(spark):
     assert sorted(map(tuple, found), key=str) == [(1, 40), (1, 40), (None, 0)]
 
 
+def test_a_long_repeated_passage_is_one_span(spark):
+    passage = " ".join(map(str, range(300)))
+    rows = keyed_rows(frame(spark, [(1, "a " + passage), (2, passage + " b c " + passage), (3, "d")]), "doc_id", "text")
+    found = substring_dedup.repeated_spans(rows.select("k1", "k2", "text"), spark).join(rows, ["k1", "k2"]).select("row.doc_id", "spans").collect()
+    assert {r[0]: [tuple(x) for x in r[1]] for r in found} == {1: [(1, 300)], 2: [(0, 300), (302, 300)]}
+
+
 def groups(texts, size, percent):
     sets = {}
     for i, t in texts:
