@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 
+from candlepath.operators import indicators as ind
 from candlepath.operators import scaling as sc
 from candlepath.operators import splits as sp
 from candlepath.plans import dataset
+from candlepath.plans import features as feat
+from candlepath.session import short_methods
 from compare import assert_same, duck
 
 CASES = [
@@ -152,3 +155,23 @@ def test_training_from_sheets_recomputes_labels_of_an_unlabelled_sheet(spark, da
     got = out.where(F.col("file_id") == unlabelled).select("file_id", "line_no", "target").distinct()
     assert got.count() > 0
     assert got.join(want, ["file_id", "line_no"]).where(F.col("target") != F.col("want")).count() == 0
+
+
+def test_windows_of_training_features_run_over_few_columns(spark, monkeypatch):
+    rows = _labelled(spark, [0, 1] * 15).selectExpr("*", "cast(day(bar_date) as double) as close", *[f"{i} as extra{i}" for i in range(40)])
+    widths, sma = [], ind.sma
+    monkeypatch.setattr(ind, "sma", lambda df, *a, **k: widths.append(len(df.columns)) or sma(df, *a, **k))
+    found = feat.training_features(rows)
+    assert found.columns == [*rows.columns, *feat.TRAINING_FEATURES]
+    assert widths == [4]
+    last = found.orderBy("bar_date").collect()[-1]
+    assert (last.target, last.extra39, last.tr_ma5) == (1, 39, 28.0)
+
+
+def test_short_methods_leave_the_session_as_it_was(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name, None)
+    with pytest.raises(ZeroDivisionError), short_methods(spark):
+        assert spark.conf.get(name) == "8000"
+        1 / 0
+    assert spark.conf.get(name, None) == before
